@@ -1,0 +1,55 @@
+"""Order-insensitive comparison of a Spark result with DuckDB rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+
+def _norm(v):
+    if v is None or isinstance(v, (bool, str, int)):
+        return v
+    if isinstance(v, float):
+        return "NaN" if math.isnan(v) else v
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)) or hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "item"):
+        return _norm(v.item())
+    return v
+
+
+def _sort_key(v):
+    if v is None:
+        return (0, "")
+    if isinstance(v, float):
+        return (1, float(f"{v:.6g}"))
+    if isinstance(v, (bool, int)):
+        return (1, float(v))
+    if isinstance(v, tuple):
+        return (2, tuple(_sort_key(x) for x in v))
+    return (3, str(v))
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=rel, abs_tol=rel)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(spark_df, duck_rows, rel: float = 1e-9):
+    """Same multiset of rows; floats equal to a relative ``rel``."""
+    got = sorted((tuple(_norm(x) for x in r) for r in spark_df.collect()), key=lambda r: tuple(_sort_key(x) for x in r))
+    want = sorted((tuple(_norm(x) for x in r) for r in duck_rows), key=lambda r: tuple(_sort_key(x) for x in r))
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel)]
+    assert not bad, f"{len(bad)} rows differ, e.g. got {bad[0][0]} want {bad[0][1]}"
