@@ -22,7 +22,7 @@ def parse_iso_instant(text: Column) -> Column:
     A missing offset means UTC.  Fractions are kept to the microsecond
     (Spark's timestamp precision); longer fractions are truncated.
     """
-    pat = F.lit(ISO_INSTANT_PATTERN)
+    pat = ISO_INSTANT_PATTERN
     ok = text.rlike(ISO_INSTANT_PATTERN)
     date = F.regexp_extract(text, pat, 1)
     clock = F.regexp_extract(text, pat, 2)
