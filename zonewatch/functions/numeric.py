@@ -33,5 +33,5 @@ def shortest_decimal(c: Column) -> Column:
     candidates = []
     for digits in range(1, 18):
         text = F.format_string(f"%.{digits}f", c)
-        candidates.append(F.when(F.try_cast(text, "double") == c, text))
+        candidates.append(F.when(text.try_cast("double") == c, text))
     return F.coalesce(*candidates)

@@ -161,4 +161,4 @@ def read_buildings_csv(spark: SparkSession, path: str) -> DataFrame:
     missing = [c for c in BUILDING_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"building source {path} lacks columns {missing}")
-    return raw.select(*[nan_to_null(F.try_cast(F.col(c), "double")).alias(c) for c in BUILDING_COLUMNS])
+    return raw.select(*[nan_to_null(F.col(c).try_cast("double")).alias(c) for c in BUILDING_COLUMNS])
