@@ -37,3 +37,9 @@ def test_compare_scenarios_is_ordered(spark, sf001):
     rows = report_jobs.compare_scenarios(spark, sf001).collect()
     names = [r.escenario for r in rows]
     assert names == sorted(names)
+
+
+def test_cumulative_stats_matches_sql(spark, data_dir):
+    got = backlog_jobs.cumulative_stats(spark, data_dir)
+    want = duck(data_dir).execute(reference_sql("cumulative_stats")).fetchall()
+    assert_same_rows(got, want)

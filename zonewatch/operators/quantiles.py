@@ -104,8 +104,12 @@ def exact_percentiles(
         F.first("_n").alias("_n"),
     )
     if method == "linear":
-        result = F.when(F.col("_hi").isNull() | (F.col("_f") == 0), F.col("_lo")).otherwise(
-            F.col("_lo") + F.col("_f") * (F.col("_hi") - F.col("_lo"))
+        # NumPy's interpolation: from the lower value below the midpoint, from the upper one above it.
+        diff = F.col("_hi") - F.col("_lo")
+        result = (
+            F.when(F.col("_hi").isNull() | (F.col("_f") == 0), F.col("_lo"))
+            .when(F.col("_f") >= 0.5, F.col("_hi") - diff * (F.lit(1.0) - F.col("_f")))
+            .otherwise(F.col("_lo") + diff * F.col("_f"))
         )
     else:
         result = F.col("_lo")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewatch.operators import backlog as B
+from zonewatch.operators.cumulative import cumulative_stats as cumulative_build
 from zonewatch.session import run_dir, use_utc
 from zonewatch.sources.sinks import write_report_csv
 from zonewatch.sources.tables import read_table
@@ -33,3 +34,9 @@ def backlog_series(spark: SparkSession, data_dir: str, output_dir: str | None =
 def backlog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak and mean backlog, recovery time and main-queue drain time per run."""
     return B.backlog_summary(backlog_series_frame(spark, data_dir))
+
+
+def cumulative_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run statistics over the events recorded up to each backlog sample time."""
+    use_utc(spark)
+    return cumulative_build(read_table(spark, data_dir, "offset_snapshots"), read_table(spark, data_dir, "metric_events"))
