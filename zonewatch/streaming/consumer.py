@@ -114,6 +114,8 @@ def start_consumer(attempts_stream: DataFrame, zones: DataFrame, out_dir: str, c
     empty_store = spark.createDataFrame([], T.StructType(STORE_SCHEMA.fields[:-1]))
     empty_store.write.mode("ignore").parquet(f"{out_dir}/store/batch_id=-1")
     spark.createDataFrame([], T.StructType(EVENT_SCHEMA.fields)).write.mode("ignore").parquet(f"{out_dir}/events/batch_id=-1")
+    for route in ("retry", "dlq"):
+        spark.createDataFrame([], ATTEMPTS_SCHEMA).write.mode("ignore").parquet(f"{out_dir}/{route}/batch_id=-1")
     writer = (
         attempts_stream.writeStream
         .foreachBatch(lambda df, bid: process_batch(spark, df, bid, zones, out_dir, ttl, max_attempts))
@@ -147,7 +149,7 @@ def _reuse_fold(ttl: float):
             return
         stored = state.get[0] if state.exists else None
         for pdf in pdfs:
-            pdf = pdf.sort_values(["ts", "id", "retry_n"], kind="stable", na_position="first")
+            pdf = pdf.sort_values(["ts", "id", "retry_n"], kind="stable", na_position="last")
             labels, opened_at = [], []
             for ts, ok in zip(pdf["ts"].to_numpy(), pdf["ok"].to_numpy()):
                 if stored is not None and stored <= ts < stored + ttl:
