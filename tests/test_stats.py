@@ -70,3 +70,28 @@ def test_lifecycle_recovered_bounded_by_run_stats(spark, data_dir):
     rs = J.run_stats(spark, data_dir).select("escenario", "recovered_count")
     bad = lc.join(rs, "escenario").filter(F.col("r") > F.col("recovered_count")).count()
     assert bad == 0
+
+
+def test_prefix_percentiles_match_numpy(spark):
+    from zonewatch.operators.quantiles import prefix_percentiles
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for key in ("a", "b"):
+        for _ in range(600):
+            rows.append((key, int(rng.integers(0, 12)), float(np.round(rng.lognormal(1, 1.2), 3)), 1))
+    rows.append(("a", 3, 0.0, 4))
+    df = spark.createDataFrame(rows, "k string, j0 int, v double, c long")
+    steps = spark.createDataFrame([(k, j) for k in ("a", "b", "c") for j in range(12)], "k string, j int")
+    got = {(r.k, r.j): r for r in prefix_percentiles(df, steps, "k", {"p50": 0.5, "p95": 0.95}).collect()}
+    for key in ("a", "b"):
+        for j in range(12):
+            vals = np.sort(np.concatenate([[v] * c for k, j0, v, c in rows if k == key and j0 <= j]))
+            if len(vals) == 0:
+                assert (key, j) not in got
+                continue
+            r = got[(key, j)]
+            assert r.n == len(vals)
+            assert math.isclose(r.p50, float(np.percentile(vals, 50)), rel_tol=1e-12, abs_tol=1e-12)
+            assert math.isclose(r.p95, float(np.percentile(vals, 95)), rel_tol=1e-12, abs_tol=1e-12)
+    assert not any(k == "c" for k, _ in got)

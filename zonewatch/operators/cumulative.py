@@ -11,10 +11,10 @@ over the (small) sample table of each run.  Distinct-id sets become +1/-1
 changes: an id enters a set at the first interval it qualifies and, for the
 recovered set, leaves it when it is first dead-lettered.
 
-Exact percentiles need the whole value multiset at each sample: values are
-counted per (interval, value) and each count is carried to every later
-sample of its run before the exact percentile search of ``quantiles``.  That
-step grows with samples x distinct values per run.
+Exact percentiles of the values so far come from ``prefix_percentiles``: a
+(sample, coarse value range) count grid per run -- its size set by the number
+of samples and the spread of latencies, not by the number of events --
+locates each wanted rank, and only one coarse range's values are ordered.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from zonewatch.functions.numeric import ratio_or_zero, round_half_up
 from zonewatch.functions.timefmt import timestamp_to_epoch
-from zonewatch.operators.quantiles import exact_percentiles
+from zonewatch.operators.quantiles import prefix_percentiles
 from zonewatch.operators.stats import MIN_DURATION_S, is_ok, is_outcome
 
 BUCKET_S = 60.0
@@ -103,10 +103,9 @@ def cumulative_stats(snapshots: DataFrame, events: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(c).over(run), F.lit(0)).alias(c) for c in ("n", "ok", "rt", "d_u", "d_dlq", "d_rec", "d_ret")],
         F.min("tmin").over(run).alias("tmin"), F.max("tmax").over(run).alias("tmax"),
     )
-    lat = tagged.filter(is_ok(o) & (F.col("latencia_ms") > 0)).groupBy("escenario", "j0", "latencia_ms").agg(
+    lat = tagged.filter(is_ok(o) & (F.col("latencia_ms") > 0)).groupBy("escenario", "j0", F.col("latencia_ms").alias("v")).agg(
         F.count(F.lit(1)).alias("c"))
-    carried = lat.join(samples.select("escenario", "j"), "escenario").filter(F.col("j") >= F.col("j0"))
-    pct = exact_percentiles(carried, ["escenario", "j"], "latencia_ms", {"p50_ms": 0.5, "p95_ms": 0.95}, weight="c")
+    pct = prefix_percentiles(lat, samples.select("escenario", "j"), "escenario", {"p50_ms": 0.5, "p95_ms": 0.95})
     res = acc.join(pct.drop("n"), ["escenario", "j"], "left")
     dur = F.when(F.col("tmax").isNull() | (F.col("tmax") <= 0), F.lit(MIN_DURATION_S)).otherwise(
         F.greatest(F.lit(MIN_DURATION_S), F.col("tmax") - F.col("tmin")))

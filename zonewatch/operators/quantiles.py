@@ -119,3 +119,82 @@ def exact_percentiles(
         *[F.max(F.when(F.col("_q") == name, F.col("_res"))).alias(name) for name in probs],
     )
     return res.select(*[F.col("_gk")[k].alias(k) for k in out_keys], "n", *probs)
+
+
+def prefix_percentiles(
+    values: DataFrame,
+    steps: DataFrame,
+    key: str,
+    probs: dict[str, float],
+) -> DataFrame:
+    """Exact linear percentiles of growing prefixes of a value multiset.
+
+    ``values`` holds (``key``, ``j0``, ``v``, ``c``): ``c`` copies of value ``v``
+    that join the multiset at step ``j0`` and stay.  ``steps`` holds (``key``,
+    ``j``), the steps to report.  Returns (``key``, ``j``, ``n``, one column per
+    probability) for steps with at least one value.
+
+    Counts are gathered on a (step, coarse range) grid whose size depends on
+    the number of steps and the spread of values, not on how many values there
+    are; the grid locates each wanted rank's coarse range, and only that
+    range's values are ordered to read the exact value.
+    """
+    cells = values.withColumn("_coarse", _coarse(F.col("v")))
+    coarse_ids = cells.select(key, "_coarse").distinct()
+    per_cell = cells.groupBy(key, "j0", "_coarse").agg(F.sum("c").alias("_cnt"))
+    grid = (
+        steps.select(key, "j").join(coarse_ids, key)
+        .join(per_cell.withColumnRenamed("j0", "j"), [key, "j", "_coarse"], "left")
+        .withColumn("_cnt", F.coalesce("_cnt", F.lit(0)))
+    )
+    over_steps = Window.partitionBy(key, "_coarse").orderBy("j").rowsBetween(Window.unboundedPreceding, 0)
+    over_ranges = Window.partitionBy(key, "j").orderBy("_coarse").rowsBetween(Window.unboundedPreceding, 0)
+    grid = (
+        grid.withColumn("_cc", F.sum("_cnt").over(over_steps))
+        .withColumn("_end", F.sum("_cc").over(over_ranges))
+        .withColumn("_n", F.sum("_cc").over(Window.partitionBy(key, "j")))
+        .withColumn("_start", F.col("_end") - F.col("_cc"))
+        .filter(F.col("_n") > 0)
+    )
+    wanted = []
+    for name, p in probs.items():
+        pos = F.lit(float(p)) * (F.col("_n") - F.lit(1)).cast("double")
+        lo = F.floor(pos).cast("long")
+        frac = pos - lo.cast("double")
+        wanted.append(F.struct(F.lit(name).alias("q"), F.lit(0).alias("side"), (lo + 1).alias("r"), frac.alias("f")))
+        wanted.append(F.struct(F.lit(name).alias("q"), F.lit(1).alias("side"),
+                               F.least(lo + 2, F.col("_n")).alias("r"), frac.alias("f")))
+    targets = (
+        grid.filter(F.col("_cc") > 0)
+        .select(key, "j", "_coarse", "_start", "_end", "_n", F.explode(F.array(*wanted)).alias("t"))
+        .filter((F.col("t.r") > F.col("_start")) & (F.col("t.r") <= F.col("_end")))
+        .select(key, "j", "_coarse", "_n", F.col("t.q").alias("_q"), F.col("t.side").alias("_side"),
+                (F.col("t.r") - F.col("_start")).alias("_r"), F.col("t.f").alias("_f"))
+    )
+    fine = cells.groupBy(key, "_coarse", "j0", "v").agg(F.sum("c").alias("_c"))
+    picked = targets.join(fine, [key, "_coarse"]).filter(F.col("j0") <= F.col("j"))
+    picked = picked.groupBy(key, "j", "_q", "_side", "v").agg(
+        F.sum("_c").alias("_c"), F.first("_r").alias("_r"), F.first("_f").alias("_f"), F.first("_n").alias("_n"))
+    within = Window.partitionBy(key, "j", "_q", "_side").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    picked = (
+        picked.withColumn("_cum", F.sum("_c").over(within))
+        .filter(F.col("_cum") >= F.col("_r"))
+        .groupBy(key, "j", "_q", "_side")
+        .agg(F.min("v").alias("_val"), F.first("_f").alias("_f"), F.first("_n").alias("_n"))
+    )
+    per_q = picked.groupBy(key, "j", "_q").agg(
+        F.max(F.when(F.col("_side") == 0, F.col("_val"))).alias("_lo"),
+        F.max(F.when(F.col("_side") == 1, F.col("_val"))).alias("_hi"),
+        F.first("_f").alias("_f"), F.first("_n").alias("_n"),
+    )
+    diff = F.col("_hi") - F.col("_lo")
+    res = (
+        F.when(F.col("_hi").isNull() | (F.col("_f") == 0), F.col("_lo"))
+        .when(F.col("_f") >= 0.5, F.col("_hi") - diff * (F.lit(1.0) - F.col("_f")))
+        .otherwise(F.col("_lo") + diff * F.col("_f"))
+    )
+    out = per_q.select(key, "j", "_n", "_q", res.alias("_res"))
+    return out.groupBy(key, "j").agg(
+        F.first("_n").cast("long").alias("n"),
+        *[F.max(F.when(F.col("_q") == name, F.col("_res"))).alias(name) for name in probs],
+    )
