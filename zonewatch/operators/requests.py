@@ -99,9 +99,8 @@ def answer_parameter_sets(psets: DataFrame, points: DataFrame, zones: DataFrame)
         .unionByName(psets.filter(F.col("type") == "Q4").select(F.col("zone_id_b").alias("zone_id"), "confidence_min"))
         .distinct()
     )
-    prof = Z.zone_profile(assigned, zones, thr)
     hist_params = psets.filter((F.col("type") == "Q5") & (F.col("bins") >= 1)).select("zone_id", "confidence_min", "bins").distinct()
-    hist = Z.confidence_histogram(assigned, hist_params)
+    prof, hist = Z.zone_answers(assigned, zones, thr, hist_params)
     hist_arr = hist.groupBy("zone_id", "confidence_min", "bins").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("bucket", "count"))), lambda x: x["count"]).alias("hist")
     )
@@ -123,21 +122,28 @@ def answer_parameter_sets(psets: DataFrame, points: DataFrame, zones: DataFrame)
         F.when(t == "Q4", F.col("density")).alias("dens_a"),
         F.when(t == "Q4", F.col("dens_b")).alias("dens_b"),
         F.when(t == "Q4", F.when(F.col("density") > F.col("dens_b"), F.col("zone_id")).otherwise(F.col("zone_id_b"))).alias("winner"),
-        F.when(t == "Q5", F.when(F.col("bins") == 0, F.array().cast("array<bigint>")).otherwise(F.col("hist"))).alias("hist"),
+        F.when(t == "Q5", F.col("hist")).alias("hist"),
     )
 
 
 ANSWER_COLUMNS = ["n", "avg_area", "total_area", "density", "dens_a", "dens_b", "winner", "hist"]
 
 
-def answer_requests(normalized: DataFrame, points: DataFrame, zones: DataFrame) -> DataFrame:
-    """Every attempt with its answer, or its validation error and null answers."""
-    valid = normalized.filter(F.col("error").isNull())
-    psets = valid.select(
+def distinct_parameter_sets(normalized: DataFrame) -> DataFrame:
+    """The distinct parameter sets of valid attempts, materialized once.
+
+    The set is as small as the request vocabulary; it is checkpointed so the
+    attempts are not scanned again for every answer type.
+    """
+    return normalized.filter(F.col("error").isNull()).select(
         F.col("p_type").alias("type"), F.col("p_zone").alias("zone_id"), F.col("p_conf").alias("confidence_min"),
         F.col("p_zone_b").alias("zone_id_b"), F.col("p_bins").alias("bins"),
-    ).distinct()
-    answers = answer_parameter_sets(psets, points, zones)
+    ).distinct().checkpoint()
+
+
+def answer_requests(normalized: DataFrame, points: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every attempt with its answer, or its validation error and null answers."""
+    answers = answer_parameter_sets(distinct_parameter_sets(normalized), points, zones)
     a = answers.select(*[F.col(k).alias(f"_a_{k}") for k in PARAM_KEYS], *ANSWER_COLUMNS)
     cond = [normalized[f"p_{s}"].eqNullSafe(a[f"_a_{k}"]) for s, k in
             (("type", "type"), ("zone", "zone_id"), ("conf", "confidence_min"), ("zone_b", "zone_id_b"), ("bins", "bins"))]

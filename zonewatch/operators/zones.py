@@ -145,27 +145,38 @@ def _cumulate(per_level: DataFrame, keys: list[str], value_cols: list[str]) -> D
     return out
 
 
-def threshold_stats(assigned: DataFrame, params: DataFrame) -> DataFrame:
-    """Count, area sum and area count of points per (zone_id, confidence_min).
+def level_aggregates(assigned: DataFrame, levels: DataFrame, zone_bins: DataFrame | None = None) -> DataFrame:
+    """The one scan behind every zone answer.
 
-    ``assigned`` holds (zone_id, confidence, area_in_meters) rows; ``params``
-    holds the (zone_id, confidence_min) pairs wanted.  Pairs with no matching
-    point get zeros.
+    Returns counts per (zone_id, level, bins, bucket): rows with null ``bins``
+    carry the point count, area sum and area count per level; rows with a
+    bucket count ``bins`` carry the histogram count per level and bucket.
+    ``zone_bins`` lists, per zone, the bucket counts wanted (optional).
     """
-    levels = _levels(params)
-    agg = (
-        _tag_levels(assigned.select("zone_id", "confidence", "area_in_meters"), levels)
-        .groupBy("zone_id", "level")
-        .agg(
-            F.count(F.lit(1)).alias("cnt"),
-            F.sum("area_in_meters").alias("area_sum"),
-            F.count("area_in_meters").alias("area_cnt"),
-        )
+    tagged = _tag_levels(assigned.select("zone_id", "confidence", "area_in_meters"), levels)
+    if zone_bins is not None:
+        tagged = tagged.join(zone_bins, "zone_id", "left")
+        choices = F.concat(F.array(F.lit(None).cast("int")), F.coalesce("bin_counts", F.array().cast("array<int>")))
+    else:
+        choices = F.array(F.lit(None).cast("int"))
+    spread = tagged.select("zone_id", "level", "confidence", "area_in_meters", F.explode(choices).alias("bins"))
+    spread = spread.filter(F.col("bins").isNull() | (F.col("level") > 0)).withColumn(
+        "bucket", F.when(F.col("bins").isNotNull(), confidence_bucket(F.col("confidence"), F.col("bins")))
+    ).filter(F.col("bins").isNull() | F.col("bucket").isNotNull())
+    return spread.groupBy("zone_id", "level", "bins", "bucket").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.sum("area_in_meters").alias("area_sum"),
+        F.count("area_in_meters").alias("area_cnt"),
     )
+
+
+def stats_from_levels(agg: DataFrame, levels: DataFrame) -> DataFrame:
+    """Count, area sum and area count per (zone_id, confidence_min) from ``level_aggregates``."""
     grid = levels.select("zone_id", F.posexplode("thresholds").alias("pos", "confidence_min")).withColumn(
         "level", F.col("pos") + F.lit(1)
     )
-    per_level = grid.join(agg, ["zone_id", "level"], "left").select(
+    plain = agg.filter(F.col("bins").isNull()).select("zone_id", "level", "cnt", "area_sum", "area_cnt")
+    per_level = grid.join(plain, ["zone_id", "level"], "left").select(
         "zone_id", "level", "confidence_min",
         F.coalesce("cnt", F.lit(0)).alias("n"),
         F.coalesce("area_sum", F.lit(0.0)).alias("total_area"),
@@ -176,13 +187,19 @@ def threshold_stats(assigned: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
-def zone_profile(assigned: DataFrame, zones: DataFrame, params: DataFrame) -> DataFrame:
-    """n, avg_area, total_area and density per (zone_id, confidence_min).
+def threshold_stats(assigned: DataFrame, params: DataFrame) -> DataFrame:
+    """Count, area sum and area count of points per (zone_id, confidence_min).
 
-    avg_area is 0.0 when nothing is selected and null when selected points have
-    no area; density divides by the catalogue's stated ``area_km2``.
+    ``assigned`` holds (zone_id, confidence, area_in_meters) rows; ``params``
+    holds the (zone_id, confidence_min) pairs wanted.  Pairs with no matching
+    point get zeros.
     """
-    stats = threshold_stats(assigned, params)
+    levels = _levels(params)
+    return stats_from_levels(level_aggregates(assigned, levels), levels)
+
+
+def profile_from_stats(stats: DataFrame, zones: DataFrame, params: DataFrame) -> DataFrame:
+    """n, avg_area, total_area and density for the wanted (zone_id, confidence_min) pairs."""
     areas = F.broadcast(zone_catalog(zones).select("zone_id", "area_km2"))
     return (
         params.select("zone_id", "confidence_min").distinct()
@@ -201,6 +218,15 @@ def zone_profile(assigned: DataFrame, zones: DataFrame, params: DataFrame) -> Da
     )
 
 
+def zone_profile(assigned: DataFrame, zones: DataFrame, params: DataFrame) -> DataFrame:
+    """n, avg_area, total_area and density per (zone_id, confidence_min).
+
+    avg_area is 0.0 when nothing is selected and null when selected points have
+    no area; density divides by the catalogue's stated ``area_km2``.
+    """
+    return profile_from_stats(threshold_stats(assigned, params), zones, params)
+
+
 def zone_compare(density: DataFrame) -> DataFrame:
     """Every ordered pair of distinct zones per threshold, naming the denser one.
 
@@ -225,22 +251,8 @@ def zone_density_rank(density: DataFrame) -> DataFrame:
     return density.select("zone_id", "confidence_min", "density", F.rank().over(w).cast("int").alias("rank"))
 
 
-def confidence_histogram(assigned: DataFrame, params: DataFrame) -> DataFrame:
-    """Bucket counts per (zone_id, confidence_min, bins, bucket), empty buckets kept.
-
-    ``params`` holds (zone_id, confidence_min, bins) with bins >= 1.
-    """
-    levels = _levels(params)
-    zone_bins = params.groupBy("zone_id").agg(F.array_sort(F.collect_set("bins")).alias("bin_counts"))
-    tagged = _tag_levels(assigned.select("zone_id", "confidence"), levels).join(zone_bins, "zone_id")
-    agg = (
-        tagged.filter(F.col("level") > 0)
-        .select("zone_id", "level", "confidence", F.explode("bin_counts").alias("bins"))
-        .withColumn("bucket", confidence_bucket(F.col("confidence"), F.col("bins")))
-        .filter(F.col("bucket").isNotNull())
-        .groupBy("zone_id", "level", "bins", "bucket")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+def histogram_from_levels(agg: DataFrame, levels: DataFrame, zone_bins: DataFrame, params: DataFrame) -> DataFrame:
+    """Bucket counts for the wanted (zone_id, confidence_min, bins) from ``level_aggregates``."""
     grid = (
         levels.select("zone_id", F.posexplode("thresholds").alias("pos", "confidence_min"))
         .join(zone_bins, "zone_id")
@@ -250,7 +262,8 @@ def confidence_histogram(assigned: DataFrame, params: DataFrame) -> DataFrame:
         )
         .select("*", F.explode(F.sequence(F.lit(0), F.col("bins") - F.lit(1))).alias("bucket"))
     )
-    per_level = grid.join(agg, ["zone_id", "level", "bins", "bucket"], "left").select(
+    buckets = agg.filter(F.col("bins").isNotNull()).select("zone_id", "level", "bins", "bucket", "cnt")
+    per_level = grid.join(buckets, ["zone_id", "level", "bins", "bucket"], "left").select(
         "zone_id", "level", "confidence_min", "bins", "bucket", F.coalesce("cnt", F.lit(0)).alias("count")
     )
     counts = _cumulate(per_level, ["zone_id", "bins", "bucket"], ["count"])
@@ -264,3 +277,32 @@ def confidence_histogram(assigned: DataFrame, params: DataFrame) -> DataFrame:
         bucket_upper(F.col("bucket"), F.col("bins")).alias("max"),
         F.col("count").cast("long").alias("count"),
     )
+
+
+def _zone_bins(params: DataFrame) -> DataFrame:
+    return params.groupBy("zone_id").agg(F.array_sort(F.collect_set("bins")).alias("bin_counts"))
+
+
+def confidence_histogram(assigned: DataFrame, params: DataFrame) -> DataFrame:
+    """Bucket counts per (zone_id, confidence_min, bins, bucket), empty buckets kept.
+
+    ``params`` holds (zone_id, confidence_min, bins) with bins >= 1.
+    """
+    levels = _levels(params)
+    zone_bins = _zone_bins(params)
+    return histogram_from_levels(level_aggregates(assigned, levels, zone_bins), levels, zone_bins, params)
+
+
+def zone_answers(assigned: DataFrame, zones: DataFrame, thr_params: DataFrame,
+                 hist_params: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Profiles for ``thr_params`` and histograms for ``hist_params`` from one scan.
+
+    The per-level aggregate (a table sized by zones x thresholds x buckets) is
+    checkpointed, so both answers read it instead of scanning the points twice.
+    """
+    pairs = thr_params.select("zone_id", "confidence_min").unionByName(hist_params.select("zone_id", "confidence_min"))
+    levels = _levels(pairs).checkpoint()
+    zone_bins = _zone_bins(hist_params).checkpoint()
+    agg = level_aggregates(assigned, levels, zone_bins).checkpoint()
+    profile = profile_from_stats(stats_from_levels(agg, levels), zones, thr_params)
+    return profile, histogram_from_levels(agg, levels, zone_bins, hist_params)

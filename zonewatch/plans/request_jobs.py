@@ -87,10 +87,7 @@ def served_answers(spark: SparkSession, data_dir: str, ttl: float = RU.TTL_S) ->
         F.col("id").alias("opener_id"), *[F.col(f"p_{s}").alias(f"o_{s}") for s in ("type", "zone", "conf", "zone_b", "bins")],
     )
     with_opener = labelled.join(opener_params, ["escenario", "result_key", "_opener"], "left")
-    psets = norm.filter(F.col("error").isNull()).select(
-        F.col("p_type").alias("type"), F.col("p_zone").alias("zone_id"), F.col("p_conf").alias("confidence_min"),
-        F.col("p_zone_b").alias("zone_id_b"), F.col("p_bins").alias("bins"),
-    ).distinct()
+    psets = RQ.distinct_parameter_sets(norm)
     answers = RQ.answer_parameter_sets(psets, read_buildings(spark, data_dir), read_zones(spark, data_dir))
     a = answers.select(*[F.col(k).alias(f"_a_{k}") for k in RQ.PARAM_KEYS], *RQ.ANSWER_COLUMNS)
     served = F.col("outcome").isin("hit", "miss_ok")
@@ -135,7 +132,7 @@ def precompute_answers(spark: SparkSession, data_dir: str, output_dir: str | Non
     use_utc(spark)
     points, zones = read_buildings(spark, data_dir), read_zones(spark, data_dir)
     assigned = Z.assign_zones(points, zones)
-    prof = Z.zone_profile(assigned, zones, Z.threshold_params(zones))
+    prof, hist_rows = Z.zone_answers(assigned, zones, Z.threshold_params(zones), Z.histogram_params(zones))
     c = shortest_decimal(F.col("confidence_min"))
     rows = [
         prof.select(F.concat(F.lit("count:"), "zone_id", F.lit(":conf="), c).alias("result_key"),
@@ -148,7 +145,7 @@ def precompute_answers(spark: SparkSession, data_dir: str, output_dir: str | Non
     cmp = Z.zone_compare(prof.select("zone_id", "confidence_min", "density"))
     rows.append(cmp.select(F.concat(F.lit("compare:density:"), "zone_a", F.lit(":"), "zone_b", F.lit(":conf="), c).alias("result_key"),
                            F.to_json(F.struct("zone_a", "zone_b", "dens_a", "dens_b", "winner")).alias("answer")))
-    hist = Z.confidence_histogram(assigned, Z.histogram_params(zones)).groupBy("zone_id", "confidence_min", "bins").agg(
+    hist = hist_rows.groupBy("zone_id", "confidence_min", "bins").agg(
         F.array_sort(F.collect_list(F.struct("bucket", "min", "max", "count"))).alias("h"))
     rows.append(hist.select(
         F.concat(F.lit("confidence_dist:"), "zone_id", F.lit(":bins="), F.col("bins").cast("string"), F.lit(":conf="), c).alias("result_key"),

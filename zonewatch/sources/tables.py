@@ -139,8 +139,17 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_buildings(raw: DataFrame) -> DataFrame:
-    """Keep the four analytic columns by name; NaN becomes null."""
-    return raw.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in BUILDING_COLUMNS])
+    """Keep the four analytic columns by name; a NaN area or confidence becomes null.
+
+    Coordinates stay as read so that box filters on them reach the Parquet
+    scan; a NaN coordinate fails every box test, so it never reaches a result.
+    """
+    return raw.select(
+        F.col("latitude").cast("double").alias("latitude"),
+        F.col("longitude").cast("double").alias("longitude"),
+        nan_to_null(F.col("area_in_meters").cast("double")).alias("area_in_meters"),
+        nan_to_null(F.col("confidence").cast("double")).alias("confidence"),
+    )
 
 
 def read_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
