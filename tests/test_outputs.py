@@ -123,3 +123,11 @@ def test_precomputed_store_covers_every_standard_parameter_set(spark, sf001):
     z = store.filter(F.col("result_key") == "count:Z1:conf=0.5").first()
     n = zone_jobs.zone_count(spark, sf001).filter("zone_id = 'Z1' AND confidence_min = 0.5").first()["n"]
     assert json.loads(z["answer"]) == {"n": n}
+
+
+def test_invalid_requests_are_quarantined_with_their_error(spark, odd):
+    out = tempfile.mkdtemp(prefix="quarantine-") + "/q"
+    answered = request_jobs.answer_requests(spark, odd, out)
+    quarantined = spark.read.parquet(out)
+    assert quarantined.count() == answered.filter(F.col("error").isNotNull()).count() > 0
+    assert quarantined.filter(F.col("error").isNull()).count() == 0

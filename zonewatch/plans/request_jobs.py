@@ -16,7 +16,7 @@ from zonewatch.operators import retries as RT
 from zonewatch.operators import reuse as RU
 from zonewatch.operators import zones as Z
 from zonewatch.session import run_dir, use_utc
-from zonewatch.sources.tables import read_buildings, read_table, read_zones
+from zonewatch.sources.tables import ATTEMPTS_SCHEMA, read_buildings, read_table, read_zones
 from zonewatch.streaming import consumer
 from zonewatch.streaming.sources import stream_table
 
@@ -26,9 +26,15 @@ def _normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return RQ.normalize_requests(read_table(spark, data_dir, "attempts"), read_zones(spark, data_dir))
 
 
-def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request attempt with its zone query answer, or its validation error."""
+def answer_requests(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every request attempt with its zone query answer, or its validation error.
+
+    Invalid attempts are also written, with their error, to a quarantine folder.
+    """
     norm = _normalized(spark, data_dir)
+    request_cols = [f.name for f in ATTEMPTS_SCHEMA.fields]
+    norm.filter(F.col("error").isNotNull()).select(*request_cols, "error").write.mode("overwrite").parquet(
+        quarantine_dir or run_dir(spark, "quarantined_requests"))
     return RQ.answer_requests(norm, read_buildings(spark, data_dir), read_zones(spark, data_dir))
 
 
