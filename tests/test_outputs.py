@@ -23,7 +23,7 @@ def _csv_headers(folder):
 
 
 def test_export_windows_writes_one_ordered_csv_per_run(spark, sf001):
-    out = tempfile.mkdtemp(prefix="export-")
+    out = os.path.join(tempfile.mkdtemp(prefix="export-"), "out")
     rows = window_jobs.export_windows(spark, sf001, out)
     runs = {r.escenario for r in rows.select("escenario").distinct().collect()}
     folders = {os.path.basename(p).split("=", 1)[1] for p in glob.glob(os.path.join(out, "escenario=*"))}
@@ -38,21 +38,21 @@ def test_export_windows_writes_one_ordered_csv_per_run(spark, sf001):
 
 
 def test_backlog_series_csv_and_freshness_csv(spark, sf001):
-    out = tempfile.mkdtemp(prefix="series-")
+    out = os.path.join(tempfile.mkdtemp(prefix="series-"), "out")
     backlog_jobs.backlog_series(spark, sf001, out)
     assert set(_csv_headers(out)) == {"t_rel,ts,lag_main,lag_retry,lag_dlq,lag_total"}
-    fresh = tempfile.mkdtemp(prefix="fresh-")
+    fresh = os.path.join(tempfile.mkdtemp(prefix="fresh-"), "out")
     window_jobs.freshness_report(spark, sf001, fresh)
     assert set(_csv_headers(fresh)) == {"window_end,ingested_at,viz_latency_s"}
 
 
 def test_summaries_round_trip_through_json(spark, odd):
-    out = tempfile.mkdtemp(prefix="summary-")
+    out = os.path.join(tempfile.mkdtemp(prefix="summary-"), "out")
     back = report_jobs.scenario_summary(spark, odd, out)
     assert glob.glob(os.path.join(out, "escenario=*", "*.json"))
     direct = report_jobs._summary(spark, odd)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, direct.collect()))
-    cmp_dir = tempfile.mkdtemp(prefix="compare-")
+    cmp_dir = os.path.join(tempfile.mkdtemp(prefix="compare-"), "out")
     table = report_jobs.compare_scenarios(spark, odd, cmp_dir)
     assert table.columns[0] == "escenario" and len(table.columns) == 13
     assert _csv_headers(os.path.join(cmp_dir, "comparison"))[0].split(",") == table.columns

@@ -25,6 +25,7 @@ def test_request_job_matches_sql(spark, data_dir, name):
 
 
 def _attempts(spark, rows):
+    # Made-up request attempts for the test: one key, times and backend answers as given.
     full = []
     for ts, rc, ok in rows:
         full.append(dict(id=f"r{ts}", type="Q1", zone_id="Z1", confidence_min=0.5, retry_count=rc, created_at=float(ts),

@@ -20,6 +20,7 @@ BASE = 1704067200  # 2024-01-01T00:00:00Z
 
 
 def _wire_rows(times, start_offset):
+    # Made-up metric messages for the test.
     rows = []
     for i, t in enumerate(times):
         ts = BASE + t

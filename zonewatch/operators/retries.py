@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonewatch.sources.sinks import write_partition
+
 FINAL_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("final_status", T.StringType()),
@@ -60,14 +62,14 @@ def reprocess(spark: SparkSession, normalized: DataFrame, base: str, max_attempt
             F.when(F.col("missing"), F.col("attempt")).otherwise(F.col("attempt") + 1).cast("int").alias("attempts"),
             F.col("ts").alias("last_ts"),
         )
-        final.write.mode("overwrite").parquet(f"{base}/final/pass={k}")
+        write_partition(final, f"{base}/final", "pass", k)
         if last:
-            spark.read.schema(FINAL_SCHEMA).parquet(f"{base}/final/pass={k}").filter(F.col("final_status") == "dlq") \
-                .select("id", "attempts").write.mode("overwrite").parquet(f"{base}/dlq/pass={k}")
+            dead = spark.read.schema(FINAL_SCHEMA).parquet(f"{base}/final/pass={k}").filter(F.col("final_status") == "dlq")
+            write_partition(dead.select("id", "attempts"), f"{base}/dlq", "pass", k)
             break
         retry = this.filter(~F.col("ok") & ~F.col("missing")).select(
             "id", (F.col("attempt") + 1).cast("int").alias("attempt"), F.col("ts").alias("last_ts"))
-        retry.write.mode("overwrite").parquet(f"{base}/retry/pass={k + 1}")
+        write_partition(retry, f"{base}/retry", "pass", k + 1)
         pending = spark.read.schema(RETRY_SCHEMA).parquet(f"{base}/retry/pass={k + 1}")
         if pending.isEmpty():
             break

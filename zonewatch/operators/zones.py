@@ -34,8 +34,13 @@ def zone_catalog(zones: DataFrame) -> DataFrame:
     return zones.select("zone_id", "lat_min", "lat_max", "lon_min", "lon_max", "area_km2")
 
 
-def _fits_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_ZONES) -> bool:
-    return df.count() <= limit
+def _catalog_stats(zones: DataFrame):
+    """Row count and overall bounding box of a catalogue, in one small job."""
+    return zones.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("lat_min").alias("a"), F.max("lat_max").alias("b"),
+        F.min("lon_min").alias("c"), F.max("lon_max").alias("d"),
+    ).first()
 
 
 def _grid_cells(lat: Column, lon: Column) -> tuple[Column, Column]:
@@ -61,8 +66,9 @@ def _match_zones(points: DataFrame, zones: DataFrame, how: str) -> DataFrame:
     a larger one is matched by equi-joining on grid cells first, so no point is
     compared with every zone.
     """
-    p = _catalog_bounds_filter(points, zones).alias("p")
-    if _fits_broadcast(zones):
+    stats = _catalog_stats(zones)
+    p = _catalog_bounds_filter(points, stats).alias("p")
+    if stats["n"] <= MAX_BROADCAST_ZONES:
         z = F.broadcast(zones).alias("z")
         return p.join(z, _in_box(p, z), how)
     cell_lat, cell_lon = _grid_cells(F.col("latitude"), F.col("longitude"))
@@ -79,12 +85,8 @@ def _in_box(p: DataFrame, z: DataFrame) -> Column:
     )
 
 
-def _catalog_bounds_filter(points: DataFrame, zones: DataFrame) -> DataFrame:
+def _catalog_bounds_filter(points: DataFrame, b) -> DataFrame:
     """Cut points to the catalogue's bounding box (a literal, pushed to the scan)."""
-    b = zones.agg(
-        F.min("lat_min").alias("a"), F.max("lat_max").alias("b"),
-        F.min("lon_min").alias("c"), F.max("lon_max").alias("d"),
-    ).first()
     if b is None or b["a"] is None:
         return points.limit(0)
     return points.filter(

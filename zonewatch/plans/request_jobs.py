@@ -33,7 +33,7 @@ def answer_requests(spark: SparkSession, data_dir: str, quarantine_dir: str | No
     """
     norm = _normalized(spark, data_dir)
     request_cols = [f.name for f in ATTEMPTS_SCHEMA.fields]
-    norm.filter(F.col("error").isNotNull()).select(*request_cols, "error").write.mode("overwrite").parquet(
+    norm.filter(F.col("error").isNotNull()).select(*request_cols, "error").write.parquet(
         quarantine_dir or run_dir(spark, "quarantined_requests"))
     return RQ.answer_requests(norm, read_buildings(spark, data_dir), read_zones(spark, data_dir))
 
@@ -161,7 +161,7 @@ def precompute_answers(spark: SparkSession, data_dir: str, output_dir: str | Non
         store = store.unionByName(r)
     store = store.withColumn("stored_at", F.lit(stored_at).cast("timestamp"))
     out = output_dir or run_dir(spark, "result_store")
-    store.write.mode("overwrite").parquet(out)
+    store.write.parquet(out)
     return spark.read.schema(T.StructType([
         T.StructField("result_key", T.StringType()), T.StructField("answer", T.StringType()),
         T.StructField("stored_at", T.TimestampType())])).parquet(out)

@@ -24,7 +24,7 @@ def prepare_buildings(spark: SparkSession, data_dir: str, output_dir: str | None
     write them as the prepared building table; returns the written table."""
     points, zones = _inputs(spark, data_dir)
     out = output_dir or run_dir(spark, "prepared_buildings")
-    Z.points_in_any_zone(points, zones).write.mode("overwrite").parquet(out)
+    Z.points_in_any_zone(points, zones).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -1,5 +1,9 @@
 """File sinks: report CSVs, per-run JSON summaries, keyed JSON messages, and
-idempotent per-batch folders for streaming writes."""
+idempotent per-batch folders for streaming writes.
+
+One-shot outputs refuse to write into an existing folder rather than replace
+it; per-batch outputs replace only their own partition.
+"""
 
 from __future__ import annotations
 
@@ -22,16 +26,16 @@ def write_report_csv(df: DataFrame, path: str, per_run: str | None = None, order
         writer_df = df.repartition(per_run)
         if order_by:
             writer_df = writer_df.sortWithinPartitions(*order_by)
-        writer_df.write.mode("overwrite").option("header", True).partitionBy(per_run).csv(path)
+        writer_df.write.option("header", True).partitionBy(per_run).csv(path)
         return
     if order_by:
         writer_df = writer_df.orderBy(*order_by)
-    writer_df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    writer_df.coalesce(1).write.option("header", True).csv(path)
 
 
 def write_json_per_run(df: DataFrame, path: str, run_col: str = "escenario") -> None:
     """One JSON summary folder per run (``<path>/<run_col>=<value>/``)."""
-    df.repartition(run_col).write.mode("overwrite").partitionBy(run_col).json(path)
+    df.repartition(run_col).write.partitionBy(run_col).json(path)
 
 
 def read_json_per_run(spark: SparkSession, path: str, schema: T.StructType, run_col: str = "escenario") -> DataFrame:
@@ -50,13 +54,21 @@ def keyed_json(df: DataFrame, key: str, value_columns: list[str]) -> DataFrame:
     )
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> bool:
-    """Write one micro-batch to ``<path>/batch_id=<id>`` replacing any earlier
-    attempt of the same batch, so a replay after a restart is harmless.
+def write_partition(df: DataFrame, path: str, column: str, value: int, fmt: str = "parquet") -> None:
+    """Write ``df`` as partition ``<path>/<column>=<value>``, replacing only that
+    partition (dynamic partition overwrite), so rerunning the same step after a
+    failure rewrites its own output and touches nothing else.
 
-    Empty batches write nothing.  Returns whether anything was written.
+    An empty ``df`` writes nothing, without a separate emptiness check.
     """
-    if df.isEmpty():
-        return False
-    df.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
-    return True
+    (
+        df.withColumn(column, F.lit(value).cast("long"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column).format(fmt).save(path)
+    )
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one micro-batch to ``<path>/batch_id=<id>``; a replay of the batch
+    after a restart replaces its own partition.  Empty batches write nothing."""
+    write_partition(df, path, "batch_id", batch_id, fmt)

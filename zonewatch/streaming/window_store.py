@@ -46,7 +46,7 @@ def read_window_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def compact(spark: SparkSession, table_dir: str, snapshot_dir: str) -> DataFrame:
     """Write the resolved table to ``snapshot_dir`` and return it."""
-    read_window_table(spark, table_dir).write.mode("overwrite").parquet(snapshot_dir)
+    read_window_table(spark, table_dir).write.parquet(snapshot_dir)
     return spark.read.parquet(snapshot_dir)
 
 
