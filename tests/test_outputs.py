@@ -131,3 +131,37 @@ def test_invalid_requests_are_quarantined_with_their_error(spark, odd):
     quarantined = spark.read.parquet(out)
     assert quarantined.count() == answered.filter(F.col("error").isNotNull()).count() > 0
     assert quarantined.filter(F.col("error").isNull()).count() == 0
+
+
+def test_backlog_csv_round_trip_gives_the_same_summary(spark, odd):
+    from zonewatch.operators import backlog as B
+    from zonewatch.sources.sinks import read_backlog_csv
+
+    out = os.path.join(tempfile.mkdtemp(prefix="series-"), "out")
+    backlog_jobs.backlog_series(spark, odd, out)
+    back = read_backlog_csv(spark, out)
+    direct = backlog_jobs.backlog_summary(spark, odd)
+    assert sorted(map(tuple, B.backlog_summary(back).collect())) == sorted(map(tuple, direct.collect()))
+    assert read_backlog_csv(spark, os.path.join(out, "missing")).count() == 0
+
+
+def test_run_report_maps_agree_with_breakdowns(spark, odd):
+    from zonewatch.plans import stats_jobs
+
+    report = {r.escenario: r for r in stats_jobs.run_report(spark, odd).collect()}
+    for r in stats_jobs.run_outcomes(spark, odd).collect():
+        assert report[r.escenario].outcomes[r.outcome] == r.events
+    for r in stats_jobs.run_stats_by_type(spark, odd).collect():
+        assert report[r.escenario].by_type[r.tipo]["total"] == r.total
+    for run, rec in report.items():
+        assert sum(rec.outcomes.values()) == rec.total_eventos
+
+
+def test_first_windows_are_the_earliest(spark, sf001):
+    from zonewatch.operators.windows import first_n_windows
+    from zonewatch.sources.tables import read_table
+
+    docs = read_table(spark, sf001, "window_docs")
+    first = first_n_windows(docs, 5).collect()
+    cutoff = max(r.window_end for r in first)
+    assert len(first) == 5 and docs.filter(F.col("window_end") < cutoff).count() <= 4

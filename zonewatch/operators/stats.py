@@ -230,3 +230,16 @@ def latency_percentiles_approx(events: DataFrame, accuracy: int = 10000) -> Data
         F.coalesce(F.col("_p")[0], F.lit(0.0)).alias("p50_ms"),
         F.coalesce(F.col("_p")[1], F.lit(0.0)).alias("p95_ms"),
     )
+
+
+def run_report(events: DataFrame, exact: bool = True) -> DataFrame:
+    """One record per run combining ``run_stats`` with the events per outcome and
+    the per-type breakdown as maps (outcome -> events, type -> statistics)."""
+    outcomes = run_outcomes(events).groupBy("escenario").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("outcome", "events")))).alias("outcomes")
+    )
+    per_type = run_stats_by_type(events, exact).groupBy("escenario").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct(
+            "tipo", F.struct("total", "hit", "miss_ok", "retry", "dlq", "p50_ms", "p95_ms"))))).alias("by_type")
+    )
+    return run_stats(events, exact=exact).join(outcomes, "escenario", "left").join(per_type, "escenario", "left")

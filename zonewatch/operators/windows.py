@@ -106,6 +106,14 @@ def latest_windows(docs: DataFrame, extra_order: list[str] | None = None) -> Dat
     )
 
 
+def first_n_windows(docs: DataFrame, n: int = 10_000) -> DataFrame:
+    """The ``n`` earliest stored windows by ``window_end`` (a bounded read, for
+    clients that page through the table); reports read the whole table."""
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    return docs.orderBy("window_end", "doc_id", "escenario").limit(n)
+
+
 def export_columns(docs: DataFrame) -> DataFrame:
     """The run column plus the thirteen report columns, in report order."""
     return docs.select("escenario", *WINDOW_METRIC_COLUMNS)

@@ -20,6 +20,12 @@ def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.run_stats(_events(spark, data_dir))
 
 
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: the whole-run statistics plus events per outcome and the per-type
+    breakdown as maps, the single record a run report is printed from."""
+    return S.run_report(_events(spark, data_dir))
+
+
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per run and outcome."""
     return S.run_outcomes(_events(spark, data_dir))

@@ -7,6 +7,7 @@ it; per-batch outputs replace only their own partition.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,3 +73,29 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     """Write one micro-batch to ``<path>/batch_id=<id>``; a replay of the batch
     after a restart replaces its own partition.  Empty batches write nothing."""
     write_partition(df, path, "batch_id", batch_id, fmt)
+
+
+BACKLOG_CSV_SCHEMA = T.StructType([
+    T.StructField("t_rel", T.DoubleType()),
+    T.StructField("ts", T.DoubleType()),
+    T.StructField("lag_main", T.LongType()),
+    T.StructField("lag_retry", T.LongType()),
+    T.StructField("lag_dlq", T.LongType()),
+    T.StructField("lag_total", T.LongType()),
+    T.StructField("escenario", T.StringType()),
+])
+
+
+def read_backlog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read per-run backlog CSVs (``<path>/escenario=<run>/*.csv``) back.
+
+    Columns bind by header name.  A missing folder reads as no samples, so a
+    run without a backlog series simply has no backlog figures.
+    """
+    try:
+        df = spark.read.option("header", True).schema(BACKLOG_CSV_SCHEMA).option("enforceSchema", False).csv(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], BACKLOG_CSV_SCHEMA)
+    return df.select(*BACKLOG_CSV_SCHEMA.fieldNames())
