@@ -45,10 +45,17 @@ def deciding_attempts(normalized: DataFrame) -> DataFrame:
     )
 
 
+def _pass(spark: SparkSession, root: str, schema: T.StructType, k: int) -> DataFrame:
+    """Rows written by pass ``k`` under ``root`` (none when the pass wrote nothing)."""
+    full = T.StructType(list(schema.fields) + [T.StructField("pass", T.LongType())])
+    return spark.read.schema(full).parquet(root).filter(F.col("pass") == F.lit(k)).select(*schema.fieldNames())
+
+
 def reprocess(spark: SparkSession, normalized: DataFrame, base: str, max_attempts: int = 3) -> DataFrame:
     """Run the passes; returns one row per replayed request with its final status."""
     decided = deciding_attempts(normalized).persist()
     spark.createDataFrame([], FINAL_SCHEMA).write.mode("ignore").parquet(f"{base}/final/pass=-1")
+    spark.createDataFrame([], RETRY_SCHEMA).write.mode("ignore").parquet(f"{base}/retry/pass=-1")
     pending = decided.filter(F.col("attempt") == 0).select("id", F.lit(0).alias("attempt"), F.lit(None).cast("double").alias("last_ts"))
     for k in range(max_attempts):
         this = pending.join(decided, ["id", "attempt"], "left").select(
@@ -64,13 +71,13 @@ def reprocess(spark: SparkSession, normalized: DataFrame, base: str, max_attempt
         )
         write_partition(final, f"{base}/final", "pass", k)
         if last:
-            dead = spark.read.schema(FINAL_SCHEMA).parquet(f"{base}/final/pass={k}").filter(F.col("final_status") == "dlq")
+            dead = _pass(spark, f"{base}/final", FINAL_SCHEMA, k).filter(F.col("final_status") == "dlq")
             write_partition(dead.select("id", "attempts"), f"{base}/dlq", "pass", k)
             break
         retry = this.filter(~F.col("ok") & ~F.col("missing")).select(
             "id", (F.col("attempt") + 1).cast("int").alias("attempt"), F.col("ts").alias("last_ts"))
         write_partition(retry, f"{base}/retry", "pass", k + 1)
-        pending = spark.read.schema(RETRY_SCHEMA).parquet(f"{base}/retry/pass={k + 1}")
+        pending = _pass(spark, f"{base}/retry", RETRY_SCHEMA, k + 1)
         if pending.isEmpty():
             break
     decided.unpersist()

@@ -55,7 +55,7 @@ def export_windows(spark: SparkSession, data_dir: str, output_dir: str | None =
     use_utc(spark)
     rows = W.export_columns(read_table(spark, data_dir, "window_docs"))
     write_report_csv(rows, output_dir or run_dir(spark, "window_reports"), per_run="escenario", order_by=["window_end"])
-    return rows
+    return rows.orderBy("escenario", "window_end")
 
 
 def freshness_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
