@@ -6,15 +6,11 @@ import os
 import tempfile
 import time
 
-import duckdb
 import pytest
 
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ("zones", "buildings", "attempts", "metric_events", "metric_wire", "offset_snapshots", "window_docs")
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -47,13 +43,3 @@ def odd() -> str:
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def data_dir(request) -> str:
     return os.path.join(data_root(), request.param)
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -1,9 +1,24 @@
-"""Order-insensitive comparison of a Spark result with DuckDB rows."""
+"""DuckDB views over the test tables and order-insensitive row comparison."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+
+import duckdb
+
+TABLES = ("zones", "buildings", "attempts", "metric_events", "metric_wire", "offset_snapshots", "window_docs")
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
 
 
 def _norm(v):

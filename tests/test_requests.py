@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
-from conftest import duck
+from tablecheck import assert_same_rows, duck
 from zonewatch.operators import requests as RQ
 from zonewatch.operators import reuse as RU
 from zonewatch.plans import reference_sql
@@ -78,3 +77,46 @@ def test_parameter_sets_cover_valid_attempts(spark, sf001):
     total = J.parameter_sets(spark, sf001).agg(F.sum("attempts")).first()[0]
     errors = J.request_errors(spark, sf001).agg(F.sum("attempts")).first()[0] or 0
     assert total + errors == spark.read.parquet(f"{sf001}/attempts.parquet").count()
+
+
+def test_retry_passes_by_hand(spark):
+    from zonewatch.operators.retries import reprocess
+
+    # Made-up attempts: (id, retry_count, ts, backend answered).
+    rows = [
+        ("ok-first", 0, 1.0, True),
+        ("pending-after-one", 0, 2.0, False),
+        ("ok-second", 0, 3.0, False), ("ok-second", 1, 4.0, True),
+        ("dead", 0, 5.0, False), ("dead", 1, 6.0, False), ("dead", 2, 7.0, False),
+        ("tie", 0, 8.0, False), ("tie", 0, 8.0, True),
+        ("late-first", 1, 9.0, True),
+    ]
+    full = [dict(id=i, type="Q1", zone_id="Z1", confidence_min=0.5, retry_count=rc, created_at=ts, zone_id_b=None,
+                 bins=None, last_error=None, topic="queries.main", ts=ts, backend_ok=ok, latencia_ms=1.0,
+                 consumer_id="c1", escenario="run") for i, rc, ts, ok in rows]
+    norm = RQ.normalize_requests(spark.createDataFrame(full, ATTEMPTS_SCHEMA), _zones(spark))
+    import tempfile
+
+    out = reprocess(spark, norm, tempfile.mkdtemp(prefix="passes-") + "/p")
+    got = {r.id: (r.final_status, r.attempts, r.last_ts) for r in out.collect()}
+    assert got == {
+        "ok-first": ("ok", 1, 1.0),
+        "pending-after-one": ("pending", 1, 2.0),
+        "ok-second": ("ok", 2, 4.0),
+        "dead": ("dlq", 3, 7.0),
+        "tie": ("ok", 1, 8.0),
+    }
+
+
+def test_retry_passes_stop_when_nothing_is_left(spark):
+    from zonewatch.operators.retries import reprocess
+
+    # Made-up attempts that all succeed on the first try.
+    full = [dict(id=f"r{i}", type="Q1", zone_id="Z1", confidence_min=0.5, retry_count=0, created_at=1.0,
+                 zone_id_b=None, bins=None, last_error=None, topic="queries.main", ts=float(i), backend_ok=True,
+                 latencia_ms=1.0, consumer_id="c1", escenario="run") for i in range(3)]
+    norm = RQ.normalize_requests(spark.createDataFrame(full, ATTEMPTS_SCHEMA), _zones(spark))
+    import tempfile
+
+    out = reprocess(spark, norm, tempfile.mkdtemp(prefix="passes-") + "/p")
+    assert sorted(r.final_status for r in out.collect()) == ["ok", "ok", "ok"]

@@ -8,8 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
-from conftest import duck
+from tablecheck import assert_same_rows, duck
 from zonewatch.operators.quantiles import exact_percentiles
 from zonewatch.plans import reference_sql
 from zonewatch.plans import stats_jobs as J

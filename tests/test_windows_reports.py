@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows
-from conftest import duck
+from tablecheck import assert_same_rows, duck
 from zonewatch.plans import backlog_jobs, reference_sql, report_jobs, window_jobs
 
 JOBS = {

@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
-from conftest import duck
+from tablecheck import assert_same_rows, duck
 from zonewatch.plans import reference_sql
 from zonewatch.plans import zone_jobs as J
 from zonewatch.operators import zones as Z
@@ -64,3 +63,15 @@ def test_histogram_edges(spark):
     hist = Z.confidence_histogram(Z.assign_zones(clean, zones), params).orderBy("bucket").collect()
     assert [r["count"] for r in hist] == [1, 1, 1, 0, 2]
     assert hist[2]["max"] == 0.6000000000000001 and hist[4]["max"] == 1.0
+
+
+def test_grid_join_for_large_catalogues_matches_broadcast(spark, odd, monkeypatch):
+    from zonewatch.sources.tables import read_buildings, read_zones
+
+    points, zones = read_buildings(spark, odd), read_zones(spark, odd)
+    broadcast_rows = sorted(map(tuple, Z.assign_zones(points, zones).collect()), key=str)
+    semi_rows = Z.points_in_any_zone(points, zones).count()
+    monkeypatch.setattr(Z, "MAX_BROADCAST_ZONES", 0)
+    grid_rows = sorted(map(tuple, Z.assign_zones(points, zones).collect()), key=str)
+    assert grid_rows == broadcast_rows
+    assert Z.points_in_any_zone(points, zones).count() == semi_rows
