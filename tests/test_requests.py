@@ -120,3 +120,23 @@ def test_retry_passes_stop_when_nothing_is_left(spark):
 
     out = reprocess(spark, norm, tempfile.mkdtemp(prefix="passes-") + "/p")
     assert sorted(r.final_status for r in out.collect()) == ["ok", "ok", "ok"]
+
+
+@pytest.mark.parametrize("frontier_rounds", [0, 1, 2])
+def test_pointer_doubling_finds_the_same_long_chain(spark, frontier_rounds):
+    rows = [(t, 0, True) for t in range(0, 3000, 30)] + [(t + 7, 1, False) for t in range(0, 3000, 90)]
+    norm = RQ.with_result_key(RQ.normalize_requests(_attempts(spark, rows), _zones(spark)))
+    out, openers = RU.consume(norm, ttl=100.0, frontier_rounds=frontier_rounds)
+    opened = sorted(r.ts for r in out.filter(F.col("outcome") == "miss_ok").collect())
+    assert opened == [float(t) for t in range(0, 3000, 120)]
+    assert openers.count() == len(opened)
+
+
+@pytest.mark.parametrize("frontier_rounds", [0, 1])
+def test_pointer_doubling_matches_sql_on_tables(spark, data_dir, frontier_rounds):
+    norm = RQ.with_result_key(RQ.normalize_requests(
+        spark.read.parquet(f"{data_dir}/attempts.parquet"), spark.read.parquet(f"{data_dir}/zones.parquet")))
+    out, _ = RU.consume(norm, frontier_rounds=frontier_rounds)
+    got = out.select("id", "result_key", "outcome", F.col("retry_count_out").alias("retry_count"), "retried",
+                     "consumer_id", "ts", "latencia_ms", "escenario")
+    assert_same_rows(got, duck(data_dir).execute(reference_sql("consume_requests")).fetchall())

@@ -13,7 +13,7 @@ from zonewatch.operators.quantiles import exact_percentiles
 from zonewatch.plans import reference_sql
 from zonewatch.plans import stats_jobs as J
 
-STATS_JOBS = ["run_stats", "run_outcomes", "run_stats_by_type", "stats_by_consumer", "stats_by_zone",
+STATS_JOBS = ["run_stats", "run_outcomes", "run_stats_by_type", "stats_by_consumer", "stats_by_zone", "retry_funnel",
               "request_lifecycle", "last_n_events"]
 
 

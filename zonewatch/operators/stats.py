@@ -243,3 +243,20 @@ def run_report(events: DataFrame, exact: bool = True) -> DataFrame:
             "tipo", F.struct("total", "hit", "miss_ok", "retry", "dlq", "p50_ms", "p95_ms"))))).alias("by_type")
     )
     return run_stats(events, exact=exact).join(outcomes, "escenario", "left").join(per_type, "escenario", "left")
+
+
+def retry_funnel(lifecycle: DataFrame) -> DataFrame:
+    """Per run, requests by how many events they took and how they ended.
+
+    Built on ``request_lifecycle`` rows: ``fate`` is ``dead_letter`` for a
+    dead-lettered request, ``recovered`` for one that succeeded after a retry,
+    otherwise its final outcome (``unknown`` when it has none).
+    """
+    fate = (
+        F.when(F.col("dead_lettered"), F.lit("dead_letter"))
+        .when(F.col("recovered"), F.lit("recovered"))
+        .otherwise(F.coalesce(F.col("final_outcome"), F.lit("unknown")))
+    )
+    return lifecycle.groupBy("escenario", F.col("events").alias("events_per_request"), fate.alias("fate")).agg(
+        F.count(F.lit(1)).cast("long").alias("requests")
+    )

@@ -51,6 +51,11 @@ def request_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.request_lifecycle(_events(spark, data_dir))
 
 
+def retry_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per run by number of events and fate (dead letter, recovered, or final outcome)."""
+    return S.retry_funnel(S.request_lifecycle(_events(spark, data_dir)))
+
+
 def last_n_events(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The last ``n`` events in arrival order."""
     return S.last_n_events(_events(spark, data_dir), n)

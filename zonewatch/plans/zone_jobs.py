@@ -7,7 +7,6 @@ histograms, the standard bucket counts (3, 5, 7, 10) unless told otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zonewatch.operators import zones as Z
 from zonewatch.session import run_dir, use_utc
