@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 # fraction, then an optional 'Z' or +hh:mm / -hh:mm offset.
 ISO_INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.(\d+))?(Z|[+-]\d{2}:\d{2})?$"
 
-_ISO_LAYOUT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def parse_iso_instant(text: Column) -> Column:
@@ -22,15 +21,10 @@ def parse_iso_instant(text: Column) -> Column:
     A missing offset means UTC.  Fractions are kept to the microsecond
     (Spark's timestamp precision); longer fractions are truncated.
     """
-    pat = ISO_INSTANT_PATTERN
     ok = text.rlike(ISO_INSTANT_PATTERN)
-    date = F.regexp_extract(text, pat, 1)
-    clock = F.regexp_extract(text, pat, 2)
-    frac = F.rpad(F.substring(F.regexp_extract(text, pat, 4), 1, 6), 6, "0")
-    zone = F.regexp_extract(text, pat, 5)
-    offset = F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone)
-    canonical = F.concat(date, F.lit("T"), clock, F.lit("."), frac, offset)
-    return F.when(ok, F.try_to_timestamp(canonical, F.lit(_ISO_LAYOUT)))
+    # Once the shape is checked, Spark's own string-to-timestamp cast reads it
+    # (either separator, any fraction, 'Z' or an offset, else the session zone).
+    return F.when(ok, text.try_cast("timestamp"))
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:

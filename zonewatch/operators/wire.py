@@ -21,52 +21,51 @@ DECODED_COLUMNS = (
 )
 
 
-def _json_type(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
-
-
-def _string_field(v: Column, field: str) -> Column:
-    return F.when(_json_type(v, field) == F.lit("STRING"), F.try_variant_get(v, f"$.{field}", "string"))
-
-
-def _int_field(v: Column, field: str) -> Column:
-    return F.when(_json_type(v, field).isin(*_INTEGRAL), F.try_variant_get(v, f"$.{field}", "int"))
-
-
-def _bool_field(v: Column, field: str) -> Column:
-    return F.when(_json_type(v, field) == F.lit("BOOLEAN"), F.try_variant_get(v, f"$.{field}", "boolean"))
-
-
-def _number_field(v: Column, field: str) -> Column:
-    t = _json_type(v, field)
+_FIELDS = ("id", "consumer_id", "tipo", "zona", "outcome", "retry_count", "retried", "latencia_ms", "created_at",
+           "ts", "event_time")
+
+
+def _typed(f: Column, kind: str) -> Column:
+    """The value of field variant ``f`` when its JSON type fits ``kind``, else null."""
+    t = F.schema_of_variant(f)
+    if kind == "string":
+        return F.when(t == F.lit("STRING"), F.try_variant_get(f, "$", "string"))
+    if kind == "int":
+        return F.when(t.isin(*_INTEGRAL), F.try_variant_get(f, "$", "int"))
+    if kind == "boolean":
+        return F.when(t == F.lit("BOOLEAN"), F.try_variant_get(f, "$", "boolean"))
     numeric = t.isin(*_INTEGRAL, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    return F.when(numeric, F.try_variant_get(v, f"$.{field}", "double"))
+    return F.when(numeric, F.try_variant_get(f, "$", "double"))
 
 
 def with_parsed_value(wire: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed value) and ``_is_object`` to raw messages."""
     v = F.try_parse_json(F.col("msg_value"))
+    # Valid JSON whose first non-blank character opens an object is an object.
+    first = F.ltrim(F.col("msg_value"), F.lit(" \t\n\r"))
     return wire.withColumn("_v", v).withColumn(
-        "_is_object", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
+        "_is_object", F.coalesce(F.col("_v").isNotNull() & first.startswith("{"), F.lit(False))
     )
 
 
 def decode_fields(parsed: DataFrame) -> DataFrame:
-    """Typed metric event columns from rows carrying ``_v`` (see ``with_parsed_value``)."""
-    v = F.col("_v")
-    return parsed.select(
-        *[c for c in parsed.columns if c not in ("_v", "_is_object")],
-        _string_field(v, "id").alias("id"),
-        _string_field(v, "consumer_id").alias("consumer_id"),
-        _string_field(v, "tipo").alias("tipo"),
-        _string_field(v, "zona").alias("zona"),
-        _string_field(v, "outcome").alias("outcome"),
-        _int_field(v, "retry_count").alias("retry_count"),
-        _bool_field(v, "retried").alias("retried"),
-        _number_field(v, "latencia_ms").alias("latencia_ms"),
-        _number_field(v, "created_at").alias("created_at"),
-        _number_field(v, "ts").alias("ts"),
-        parse_iso_instant(_string_field(v, "event_time")).alias("event_time"),
+    """Typed metric event columns from rows carrying ``_v`` (see ``with_parsed_value``).
+
+    Each field's sub-value is pulled out of the parsed message once, then typed.
+    """
+    keep = [c for c in parsed.columns if c not in ("_v", "_is_object")]
+    fields = parsed.select(*keep, *[F.try_variant_get("_v", f"$.{f}", "variant").alias(f"_f_{f}") for f in _FIELDS])
+
+    def f(name: str) -> Column:
+        return F.col(f"_f_{name}")
+
+    return fields.select(
+        *keep,
+        *[_typed(f(n), "string").alias(n) for n in ("id", "consumer_id", "tipo", "zona", "outcome")],
+        _typed(f("retry_count"), "int").alias("retry_count"),
+        _typed(f("retried"), "boolean").alias("retried"),
+        *[_typed(f(n), "double").alias(n) for n in ("latencia_ms", "created_at", "ts")],
+        parse_iso_instant(_typed(f("event_time"), "string")).alias("event_time"),
     )
 
 
