@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablecheck import assert_same_rows, duck
 from zonewatch.operators import requests as RQ
 from zonewatch.operators import reuse as RU
-from zonewatch.plans import reference_sql
+from zonewatch.plans import result_sql
 from zonewatch.plans import request_jobs as J
 from zonewatch.sources.tables import ATTEMPTS_SCHEMA
 
@@ -19,7 +19,7 @@ REQUEST_JOBS = ["answer_requests", "parameter_sets", "request_errors", "top_resu
 @pytest.mark.parametrize("name", REQUEST_JOBS)
 def test_request_job_matches_sql(spark, data_dir, name):
     got = getattr(J, name)(spark, data_dir)
-    want = duck(data_dir).execute(reference_sql(name)).fetchall()
+    want = duck(data_dir).execute(result_sql(name)).fetchall()
     assert_same_rows(got, want)
 
 
@@ -139,4 +139,4 @@ def test_pointer_doubling_matches_sql_on_tables(spark, data_dir, frontier_rounds
     out, _ = RU.consume(norm, frontier_rounds=frontier_rounds)
     got = out.select("id", "result_key", "outcome", F.col("retry_count_out").alias("retry_count"), "retried",
                      "consumer_id", "ts", "latencia_ms", "escenario")
-    assert_same_rows(got, duck(data_dir).execute(reference_sql("consume_requests")).fetchall())
+    assert_same_rows(got, duck(data_dir).execute(result_sql("consume_requests")).fetchall())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablecheck import assert_same_rows, duck
 from zonewatch.operators.quantiles import exact_percentiles
-from zonewatch.plans import reference_sql
+from zonewatch.plans import result_sql
 from zonewatch.plans import stats_jobs as J
 
 STATS_JOBS = ["run_stats", "run_outcomes", "run_stats_by_type", "stats_by_consumer", "stats_by_zone", "retry_funnel",
@@ -20,7 +20,7 @@ STATS_JOBS = ["run_stats", "run_outcomes", "run_stats_by_type", "stats_by_consum
 @pytest.mark.parametrize("name", STATS_JOBS)
 def test_stats_job_matches_sql(spark, data_dir, name):
     got = getattr(J, name)(spark, data_dir)
-    want = duck(data_dir).execute(reference_sql(name)).fetchall()
+    want = duck(data_dir).execute(result_sql(name)).fetchall()
     assert_same_rows(got, want)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tablecheck import assert_same_rows, duck
-from zonewatch.plans import backlog_jobs, reference_sql, report_jobs, window_jobs
+from zonewatch.plans import backlog_jobs, result_sql, report_jobs, window_jobs
 
 JOBS = {
     "window_metrics_batch": window_jobs,
@@ -28,7 +28,7 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, data_dir, name):
     got = getattr(JOBS[name], name)(spark, data_dir)
-    want = duck(data_dir).execute(reference_sql(name)).fetchall()
+    want = duck(data_dir).execute(result_sql(name)).fetchall()
     assert_same_rows(got, want)
 
 
@@ -40,5 +40,5 @@ def test_compare_scenarios_is_ordered(spark, sf001):
 
 def test_cumulative_stats_matches_sql(spark, data_dir):
     got = backlog_jobs.cumulative_stats(spark, data_dir)
-    want = duck(data_dir).execute(reference_sql("cumulative_stats")).fetchall()
+    want = duck(data_dir).execute(result_sql("cumulative_stats")).fetchall()
     assert_same_rows(got, want)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecheck import assert_same_rows, duck
-from zonewatch.plans import reference_sql
+from zonewatch.plans import result_sql
 from zonewatch.plans import zone_jobs as J
 from zonewatch.operators import zones as Z
 
@@ -17,7 +17,7 @@ ZONE_JOBS = ["zone_count", "zone_area", "zone_density", "zone_profile", "zone_co
 @pytest.mark.parametrize("name", ZONE_JOBS)
 def test_zone_job_matches_sql(spark, data_dir, name):
     got = getattr(J, name)(spark, data_dir)
-    want = duck(data_dir).execute(reference_sql(name)).fetchall()
+    want = duck(data_dir).execute(result_sql(name)).fetchall()
     assert_same_rows(got, want)
 
 
