@@ -28,10 +28,11 @@ def shortest_decimal(c: Column) -> Column:
     """DOUBLE -> the shortest plain decimal text that reads back to the same value.
 
     Always keeps a fractional digit: 0.0, 0.45, 1.2, 3.0.  Null stays null.
-    Tries 1 to 17 fractional digits and keeps the first that round-trips.
+    Tries 1 to 17 fractional digits and keeps the first that round-trips; a
+    value too small for that (below about 1e-17) keeps Spark's own text.
     """
     candidates = []
     for digits in range(1, 18):
         text = F.format_string(f"%.{digits}f", c)
         candidates.append(F.when(text.try_cast("double") == c, text))
-    return F.coalesce(*candidates)
+    return F.coalesce(*candidates, c.cast("string"))
