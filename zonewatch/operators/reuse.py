@@ -37,8 +37,9 @@ def with_order(rows: DataFrame, keys: list[str]) -> DataFrame:
     tie groups are tiny, so this window is balanced.
     """
     tie = keys + ["ts", "id", "retry_n"]
-    others = [c for c in rows.columns if c not in tie and not c.startswith("_")]
-    w = Window.partitionBy(*tie).orderBy(*[F.col(c).asc_nulls_first() for c in others if _sortable(rows, c)])
+    others = [c for c in rows.columns if c not in tie and not c.startswith("_") and _sortable(rows, c)]
+    # One hash of the remaining columns orders ties deterministically without sorting long texts.
+    w = Window.partitionBy(*tie).orderBy(F.xxhash64(*others))
     return rows.withColumn("_copy", F.row_number().over(w)).withColumn(
         "_ord", F.struct(F.col("ts"), F.col("id").isNull().alias("no_id"), F.col("id"), F.col("retry_n"), F.col("_copy"))
     ).drop("_copy")

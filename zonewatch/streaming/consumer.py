@@ -2,7 +2,7 @@
 
 ``start_consumer`` reads request attempts as a stream and, per micro-batch:
 answers reuse from the stored periods (the store is a table of period
-openers, one folder per batch), routes failures to the retry or dead-letter
+openers partitioned by period and batch), routes failures to the retry or dead-letter
 folder with the attempt count raised and ``last_error`` set, stores the new
 periods, and appends one metric event per attempt to the event log.  Every
 output of batch ``n`` goes to its own ``batch_id=n`` folder and is replaced
@@ -37,6 +37,7 @@ STORE_SCHEMA = T.StructType([
     T.StructField("result_key", T.StringType()),
     T.StructField("stored_at", T.DoubleType()),
     T.StructField("opener_id", T.StringType()),
+    T.StructField("period", T.LongType()),
     T.StructField("batch_id", T.LongType()),
 ])
 
@@ -55,9 +56,16 @@ EVENT_SCHEMA = T.StructType([
 ])
 
 
-def _seeds(spark: SparkSession, store_dir: str, batch_id: int) -> DataFrame:
-    """Latest stored period per key written by batches before ``batch_id``."""
+def _seeds(spark: SparkSession, store_dir: str, batch_id: int, since: float | None, ttl: float) -> DataFrame:
+    """Latest stored period per key written by batches before ``batch_id``.
+
+    The store is partitioned by ``period`` (stored time in ttl-sized steps);
+    only periods that can still cover attempts at or after ``since`` are read,
+    so the read stays bounded however long the stream runs.
+    """
     store = spark.read.schema(STORE_SCHEMA).parquet(store_dir).filter(F.col("batch_id") < F.lit(batch_id))
+    if since is not None:
+        store = store.filter(F.col("period") >= F.lit(int((since - ttl) // ttl)))
     latest = store.groupBy("escenario", "result_key").agg(F.max(F.struct("stored_at", "opener_id")).alias("_s"))
     return latest.select(
         "escenario", "result_key",
@@ -85,7 +93,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, zones: D
         if batch.isEmpty():
             return
         norm = RQ.with_result_key(RQ.normalize_requests(batch, zones))
-        seeds = _seeds(spark, f"{out_dir}/store", batch_id)
+        since = batch.agg(F.min("ts")).first()[0]
+        seeds = _seeds(spark, f"{out_dir}/store", batch_id, since, ttl)
         labelled, openers = RU.consume(norm, ttl, max_attempts, seeds=seeds)
         labelled = labelled.persist()
         events = labelled.select(*[F.col("retry_count_out").alias("retry_count") if c == "retry_count" else F.col(c)
@@ -98,9 +107,13 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, zones: D
         write_batch(failed.filter(F.col("outcome") == "retry").drop("outcome"), f"{out_dir}/retry", batch_id)
         write_batch(failed.filter(F.col("outcome") == "dlq").drop("outcome"), f"{out_dir}/dlq", batch_id)
         new_periods = openers.filter(F.col("_o.retry_n") >= 0).select(
-            "escenario", "result_key", F.col("_o.ts").alias("stored_at"), F.col("_o.id").alias("opener_id")
+            "escenario", "result_key", F.col("_o.ts").alias("stored_at"), F.col("_o.id").alias("opener_id"),
+            F.floor(F.col("_o.ts") / F.lit(ttl)).cast("long").alias("period"), F.lit(batch_id).cast("long").alias("batch_id"),
+        )
+        (
+            new_periods.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("period", "batch_id").parquet(f"{out_dir}/store")
         )
-        write_batch(new_periods, f"{out_dir}/store", batch_id)
         labelled.unpersist()
     finally:
         batch.unpersist()
@@ -111,8 +124,8 @@ def start_consumer(attempts_stream: DataFrame, zones: DataFrame, out_dir: str, c
                    processing_time: str = "1 second") -> StreamingQuery:
     """Start the request consumer over a stream of request attempts."""
     spark = attempts_stream.sparkSession
-    empty_store = spark.createDataFrame([], T.StructType(STORE_SCHEMA.fields[:-1]))
-    empty_store.write.mode("ignore").parquet(f"{out_dir}/store/batch_id=-1")
+    empty_store = spark.createDataFrame([], T.StructType(STORE_SCHEMA.fields[:-2]))
+    empty_store.write.mode("ignore").parquet(f"{out_dir}/store/period=-1/batch_id=-1")
     spark.createDataFrame([], T.StructType(EVENT_SCHEMA.fields)).write.mode("ignore").parquet(f"{out_dir}/events/batch_id=-1")
     for route in ("retry", "dlq"):
         spark.createDataFrame([], ATTEMPTS_SCHEMA).write.mode("ignore").parquet(f"{out_dir}/{route}/batch_id=-1")
