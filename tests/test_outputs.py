@@ -165,3 +165,28 @@ def test_first_windows_are_the_earliest(spark, sf001):
     first = first_n_windows(docs, 5).collect()
     cutoff = max(r.window_end for r in first)
     assert len(first) == 5 and docs.filter(F.col("window_end") < cutoff).count() <= 4
+
+
+def test_window_table_compaction_keeps_the_resolved_rows(spark, odd):
+    from zonewatch.streaming import window_store
+
+    base = tempfile.mkdtemp(prefix="wintable-")
+    window_jobs.upsert_windows(spark, odd, table_dir=f"{base}/table", checkpoint_dir=f"{base}/cp")
+    resolved = window_store.read_window_table(spark, f"{base}/table")
+    snapshot = window_store.compact(spark, f"{base}/table", f"{base}/snapshot")
+    assert sorted(map(tuple, snapshot.collect())) == sorted(map(tuple, resolved.collect()))
+    assert snapshot.select("doc_id").distinct().count() == snapshot.count()
+    # Running the same stream again with the same checkpoint adds no batch.
+    window_jobs.upsert_windows(spark, odd, table_dir=f"{base}/table", checkpoint_dir=f"{base}/cp")
+    assert window_store.read_window_table(spark, f"{base}/table").count() == resolved.count()
+
+
+def test_row_limits_must_be_positive(spark, sf001):
+    from zonewatch.operators.stats import last_n_events
+    from zonewatch.operators.windows import first_n_windows
+    from zonewatch.sources.tables import read_table
+
+    with pytest.raises(ValueError):
+        last_n_events(read_table(spark, sf001, "metric_events"), 0)
+    with pytest.raises(ValueError):
+        first_n_windows(read_table(spark, sf001, "window_docs"), 0)
