@@ -190,3 +190,18 @@ def test_row_limits_must_be_positive(spark, sf001):
         last_n_events(read_table(spark, sf001, "metric_events"), 0)
     with pytest.raises(ValueError):
         first_n_windows(read_table(spark, sf001, "window_docs"), 0)
+
+
+def test_undecodable_messages_are_quarantined_with_their_text(spark, odd):
+    from tablecheck import duck
+
+    base = os.path.join(tempfile.mkdtemp(prefix="decoded-"), "out")
+    decoded = window_jobs.decode_metric_messages(spark, odd, base)
+    quarantined = spark.read.parquet(f"{base}/quarantine")
+    want = duck(odd).execute(
+        "SELECT count(*) FROM metric_wire WHERE msg_value IS NULL OR NOT json_valid(msg_value) "
+        "OR json_type(msg_value) <> 'OBJECT'").fetchall()[0][0]
+    assert quarantined.count() == want > 0
+    total = spark.read.parquet(f"{odd}/metric_wire.parquet").count()
+    assert decoded.count() + quarantined.count() == total
+    assert set(quarantined.columns) >= {"msg_partition", "msg_offset", "msg_value"}
