@@ -30,9 +30,9 @@ def consumer_lag(snapshots: DataFrame) -> DataFrame:
     Copies of a partition's sample count once; a null commit counts as 0; the
     lag is clamped at 0 after summing the partitions.
     """
-    # One shuffle on the group keys serves both the copy removal and the sums;
-    # a (run, sample, group, topic) holds one row per topic partition.
-    once = snapshots.repartition(*LAG_KEYS).dropDuplicates(LAG_KEYS + ["partition"])
+    # One shuffle on (run, sample) serves the copy removal, the sums and the
+    # per-sample backlog series; a sample holds one row per group, topic and partition.
+    once = snapshots.repartition("escenario", "sample_ts").dropDuplicates(LAG_KEYS + ["partition"])
     agg = once.groupBy(*LAG_KEYS).agg(
         F.sum("end_offset").alias("end_offsets"),
         F.sum(F.coalesce("committed", F.lit(0))).alias("committed"),
