@@ -36,3 +36,10 @@ def test_event_scans_read_only_needed_columns(spark, sf001):
 def test_batch_jobs_stay_in_the_jvm(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_consumer_lag_shuffles_once(spark, sf001):
+    from zonewatch.plans import backlog_jobs
+
+    plan = _plan(backlog_jobs.consumer_lag(spark, sf001))
+    assert sum(1 for line in plan.splitlines() if line.strip().startswith("+- Exchange")) == 1
