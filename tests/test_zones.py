@@ -75,3 +75,24 @@ def test_grid_join_for_large_catalogues_matches_broadcast(spark, odd, monkeypatc
     grid_rows = sorted(map(tuple, Z.assign_zones(points, zones).collect()), key=str)
     assert grid_rows == broadcast_rows
     assert Z.points_in_any_zone(points, zones).count() == semi_rows
+
+
+def test_compare_and_rank_laws(spark, data_dir):
+    cmp = J.zone_compare(spark, data_dir)
+    swapped = cmp.select(F.col("zone_b").alias("zone_a"), F.col("zone_a").alias("zone_b"), "confidence_min",
+                         F.col("winner").alias("winner_swapped"))
+    both = cmp.join(swapped, ["zone_a", "zone_b", "confidence_min"]).filter(F.col("dens_a") != F.col("dens_b"))
+    assert both.filter(F.col("winner") != F.col("winner_swapped")).count() == 0
+    top = J.zone_density_rank(spark, data_dir).filter(F.col("rank") == 1).select(
+        F.col("zone_id").alias("zone_a"), "confidence_min")
+    losses = cmp.join(top, ["zone_a", "confidence_min"]).filter(
+        (F.col("winner") != F.col("zone_a")) & (F.col("dens_a") != F.col("dens_b")))
+    assert losses.count() == 0
+
+
+def test_counts_never_rise_with_the_threshold(spark, data_dir):
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("zone_id").orderBy("confidence_min")
+    counts = J.zone_count(spark, data_dir).withColumn("prev", F.lag("n").over(w))
+    assert counts.filter(F.col("n") > F.col("prev")).count() == 0
