@@ -96,3 +96,17 @@ def test_counts_never_rise_with_the_threshold(spark, data_dir):
     w = Window.partitionBy("zone_id").orderBy("confidence_min")
     counts = J.zone_count(spark, data_dir).withColumn("prev", F.lag("n").over(w))
     assert counts.filter(F.col("n") > F.col("prev")).count() == 0
+
+
+def test_histogram_counts_sum_to_selected_points_in_unit_range(spark, data_dir):
+    from zonewatch.sources.tables import read_buildings, read_zones
+
+    hist = J.confidence_histogram(spark, data_dir).groupBy("zone_id", "confidence_min", "bins").agg(
+        F.sum("count").alias("total"))
+    assigned = Z.assign_zones(read_buildings(spark, data_dir), read_zones(spark, data_dir)).filter(
+        F.col("confidence").between(0.0, 1.0))
+    params = Z.threshold_params(read_zones(spark, data_dir))
+    inside = Z.threshold_stats(assigned, params).select("zone_id", "confidence_min", F.col("n").alias("inside"))
+    check = hist.join(inside, ["zone_id", "confidence_min"])
+    assert check.count() == hist.count()
+    assert check.filter(F.col("total") != F.col("inside")).count() == 0
