@@ -110,3 +110,14 @@ def test_histogram_counts_sum_to_selected_points_in_unit_range(spark, data_dir):
     check = hist.join(inside, ["zone_id", "confidence_min"])
     assert check.count() == hist.count()
     assert check.filter(F.col("total") != F.col("inside")).count() == 0
+
+
+def test_assigned_pairs_reproduce_zone_counts(spark, data_dir):
+    pairs = J.assign_zones(spark, data_dir)
+    counts = J.zone_count(spark, data_dir)
+    thresholds = counts.select("confidence_min").distinct()
+    from_pairs = pairs.join(thresholds, F.col("confidence") >= F.col("confidence_min")).groupBy(
+        "zone_id", "confidence_min").agg(F.count(F.lit(1)).alias("m"))
+    check = counts.join(from_pairs, ["zone_id", "confidence_min"], "left").select(
+        "n", F.coalesce("m", F.lit(0)).alias("m"))
+    assert check.filter(F.col("n") != F.col("m")).count() == 0
