@@ -42,3 +42,19 @@ def test_cumulative_stats_matches_sql(spark, data_dir):
     got = backlog_jobs.cumulative_stats(spark, data_dir)
     want = duck(data_dir).execute(result_sql("cumulative_stats")).fetchall()
     assert_same_rows(got, want)
+
+
+def test_cumulative_totals_never_fall(spark, data_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    w = Window.partitionBy("escenario").orderBy("sample_ts")
+    stats = backlog_jobs.cumulative_stats(spark, data_dir).select(
+        "ok_total", "total_eventos", F.lag("ok_total").over(w).alias("p_ok"), F.lag("total_eventos").over(w).alias("p_n"))
+    assert stats.filter((F.col("ok_total") < F.col("p_ok")) | (F.col("total_eventos") < F.col("p_n"))).count() == 0
+
+
+def test_consumer_lag_is_never_negative(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    assert backlog_jobs.consumer_lag(spark, data_dir).filter(F.col("lag") < 0).count() == 0
