@@ -58,3 +58,11 @@ def test_consumer_lag_is_never_negative(spark, data_dir):
     from pyspark.sql import functions as F
 
     assert backlog_jobs.consumer_lag(spark, data_dir).filter(F.col("lag") < 0).count() == 0
+
+
+def test_each_event_falls_in_two_sliding_windows(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    windows = window_jobs.window_metrics_batch(spark, data_dir)
+    usable = spark.read.parquet(f"{data_dir}/metric_events.parquet").filter(F.col("ts") > 0).count()
+    assert windows.agg(F.sum("total_events")).first()[0] == 2 * usable
