@@ -109,3 +109,24 @@ def test_window_stream_counts_every_decoded_event_once_per_window(spark, sf001):
     decoded = window_jobs.decode_metric_messages(spark, sf001).filter(F.col("event_time").isNotNull())
     # With the whole topic in one micro-batch nothing is late, so each event lands in two windows.
     assert table.agg(F.sum("total_events")).first()[0] == 2 * decoded.count()
+
+
+def test_state_store_reuse_carries_periods_across_batches(spark, sf001):
+    from zonewatch.functions.timefmt import epoch_to_timestamp
+
+    folder = _split_attempts(spark, sf001)
+    zones = read_zones(spark, sf001)
+    stream = RQ.with_result_key(RQ.normalize_requests(stream_table(spark, folder, "attempts", max_files_per_trigger=1), zones))
+    stream = stream.withColumn("event_time", epoch_to_timestamp(F.col("ts"))).withWatermark("event_time", "3600 seconds")
+    out = tempfile.mkdtemp(prefix="reuse-state-")
+    q = (consumer.reuse_state_stream(stream).writeStream.format("parquet").outputMode("append")
+         .option("path", f"{out}/labels").option("checkpointLocation", f"{out}/cp").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 2
+    labels = spark.read.schema(consumer.REUSE_OUTPUT_SCHEMA).parquet(f"{out}/labels")
+    norm = RQ.with_result_key(RQ.normalize_requests(read_table(spark, sf001, "attempts"), zones))
+    batch, _ = RU.consume(norm)
+    mapped = F.when(F.col("outcome") == "hit", "hit").when(F.col("outcome") == "miss_ok", "success").otherwise("failure")
+    want = sorted(tuple(r) for r in batch.select("result_key", "id", "ts", mapped.alias("label")).collect())
+    got = sorted(tuple(r) for r in labels.select("result_key", "id", "ts", "label").collect())
+    assert got == want
