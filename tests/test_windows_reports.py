@@ -66,3 +66,11 @@ def test_each_event_falls_in_two_sliding_windows(spark, data_dir):
     windows = window_jobs.window_metrics_batch(spark, data_dir)
     usable = spark.read.parquet(f"{data_dir}/metric_events.parquet").filter(F.col("ts") > 0).count()
     assert windows.agg(F.sum("total_events")).first()[0] == 2 * usable
+
+
+def test_late_events_trail_by_more_than_the_delay(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    late = window_jobs.late_events(spark, data_dir)
+    gap = (F.unix_micros("max_seen") - F.unix_micros("event_time")) / F.lit(1e6)
+    assert late.filter((F.col("lag_s") <= 120.0) | (F.abs(F.col("lag_s") - gap) > 1e-6)).count() == 0
