@@ -205,3 +205,17 @@ def test_undecodable_messages_are_quarantined_with_their_text(spark, odd):
     total = spark.read.parquet(f"{odd}/metric_wire.parquet").count()
     assert decoded.count() + quarantined.count() == total
     assert set(quarantined.columns) >= {"msg_partition", "msg_offset", "msg_value"}
+
+
+def test_summary_without_backlog_reads_back_blank(spark):
+    from zonewatch.plans.report_jobs import SUMMARY_SCHEMA
+    from zonewatch.sources.sinks import read_json_per_run, write_json_per_run
+
+    # A made-up run summary with window figures only.
+    row = {"escenario": "solo", "ventanas": 3, "throughput_max_per_min": 1.5, "throughput_avg_per_min": 1.0,
+           "p50_ms_avg": 2.0, "p95_ms_max": 9.0, "hit_rate_avg": 0.5, "retry_rate_max": 0.1, "dlq_total": 0}
+    out = os.path.join(tempfile.mkdtemp(prefix="solo-"), "out")
+    write_json_per_run(spark.createDataFrame([row]), out)
+    back = read_json_per_run(spark, out, SUMMARY_SCHEMA).first()
+    assert back.escenario == "solo" and back.ventanas == 3
+    assert back.backlog_max is None and back.drain_time_main_s is None
