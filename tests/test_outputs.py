@@ -219,3 +219,10 @@ def test_summary_without_backlog_reads_back_blank(spark):
     back = read_json_per_run(spark, out, SUMMARY_SCHEMA).first()
     assert back.escenario == "solo" and back.ventanas == 3
     assert back.backlog_max is None and back.drain_time_main_s is None
+
+
+def test_missing_building_table_is_an_error(spark):
+    from zonewatch.sources.tables import read_buildings
+
+    with pytest.raises(Exception):
+        read_buildings(spark, tempfile.mkdtemp(prefix="empty-")).count()
