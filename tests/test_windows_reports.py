@@ -74,3 +74,22 @@ def test_late_events_trail_by_more_than_the_delay(spark, data_dir):
     late = window_jobs.late_events(spark, data_dir)
     gap = (F.unix_micros("max_seen") - F.unix_micros("event_time")) / F.lit(1e6)
     assert late.filter((F.col("lag_s") <= 120.0) | (F.abs(F.col("lag_s") - gap) > 1e-6)).count() == 0
+
+
+def test_iso_instant_shapes(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from zonewatch.functions.timefmt import parse_iso_instant
+
+    cases = {
+        "2026-03-05T01:18:00.126400Z": dt.datetime(2026, 3, 5, 1, 18, 0, 126400),
+        "2026-03-05 01:35:16": dt.datetime(2026, 3, 5, 1, 35, 16),
+        "2026-03-05T01:22:15-03:00": dt.datetime(2026, 3, 5, 4, 22, 15),
+        "2026-03-05T01:22:15.0344249+00:00": dt.datetime(2026, 3, 5, 1, 22, 15, 34424),
+        "2026-03-05": None, "garbled-1772673457": None, "": None, "2026-02-30T01:00:00": None, "2026-03-05T1:2:3": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "s string")
+    got = {r.s: r.t for r in df.select("s", parse_iso_instant(F.col("s")).alias("t")).collect()}
+    assert got == cases
