@@ -7,8 +7,9 @@ can be merged, and two sets agree in a register about as often as they overlap.
 
 1. Documents with equal sets form one class; from here on a class counts once.
 2. Classes that agree in a band of four registers share a bucket, and every class
-   is compared with the smallest one of each of its buckets.  That joins large
-   groups of copies without comparing all their pairs.
+   is compared with one lead in each of its buckets: the class that meets most
+   others over all bands, as the original of a group of copies does.  That joins
+   large groups without comparing all their pairs.
 3. Buckets that still hold classes of several components are searched for every
    remaining pair.
 4. A likelihood estimate over all registers drops pairs that are clearly apart;
@@ -20,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +43,9 @@ BASE, FARTHEST = 1.001, 20.0
 #: Log-likelihood by which "apart" must win before a pair is dropped unseen.
 MARGIN = 15.0
 #: Pairs with the same first document that one task compares.
-PAIRS_TOGETHER = 500
+PAIRS_TOGETHER = 100
+#: Size of the filter that keeps texts nobody asks for at home: 2**26 bits, 8 MB.
+FILTER_BITS = 1 << 26
 
 SKETCH_SCHEMA = "doc_id {}, n_shingles long, set_low long, set_high long, bands array<long>, bits array<long>"
 
@@ -153,6 +157,31 @@ def _estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(keep, f"a {kind}, b {kind}")
 
 
+def _asked_for(asked: DataFrame, spark: SparkSession):
+    """A column function that is true for every id in ``asked``, and for few others.
+
+    It looks into a bitmap of fixed size, so texts can be left out before they
+    are shuffled; when ids fill the bitmap it only stops to save work.
+    """
+    bit = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    positions = asked.select((bit("doc_id") + 1).alias("bit"))
+    rows = positions.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
+    )
+    bitmap = np.zeros((FILTER_BITS // 32768 + 1, 4096), np.uint8)
+    for row in rows.collect():
+        bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    shared = spark.sparkContext.broadcast(bitmap.ravel())
+
+    @F.pandas_udf("boolean")
+    def is_set(at: pd.Series) -> pd.Series:
+        at = at.to_numpy()
+        # Parts count from 1, and the first bit of a part is that of position 1.
+        return pd.Series((shared.value[at // 8 + 4096] >> (at % 8).astype(np.uint8) & 1).astype(bool))
+
+    return lambda column: is_set(bit(column))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose full shingle sets overlap by ``percent`` or more.
 
@@ -170,7 +199,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         F.col("a").alias("doc_id"), F.col("a").alias("_lead"),
         F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)).alias("_group"), F.lit(0).alias("_role"),
     )
-    needed = docs.select("doc_id", "text").join(partners.unionByName(leads), "doc_id")
+    asked = partners.unionByName(leads)
+    texts = docs.select("doc_id", "text").where(_asked_for(asked, docs.sparkSession)("doc_id"))
+    needed = texts.join(asked, "doc_id")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,8 +246,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
     bucketed = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    smallest = bucketed.groupBy("band", "key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = materialize(bucketed.join(smallest, ["band", "key"]), "neardup")
+    bucket = ["band", "key"]
+    sizes = bucketed.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(bucketed.join(sizes, bucket), "neardup")
+    met = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    leads = shared.join(met, "doc_id").groupBy(*bucket).agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("a"))
+    shared = materialize(shared.join(leads, bucket), "neardup")
     stars = shared.where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
     links = materialize(_confirmed(materialize(_estimated(stars, classes, percent), "neardup"), docs, percent), "neardup")
     joined = components(links)
@@ -230,13 +265,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     left, right = open_buckets.alias("l"), open_buckets.alias("r")
     sizes = [F.col("l.n_shingles"), F.col("r.n_shingles")]
+    compared = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = left.join(
         right,
         (F.col("l.band") == F.col("r.band")) & (F.col("l.key") == F.col("r.key"))
         & (F.col("l.component") < F.col("r.component"))
         & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
         & (_bit_distance(F.col("l.bits"), F.col("r.bits")) <= MOST_BITS),
-    ).select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
+    ).select(
+        F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")
+    ).distinct().join(compared, ["a", "b"], "left_anti")
     more = materialize(_estimated(rest, classes, percent), "neardup")
     if not more.isEmpty():
         links = links.unionByName(_confirmed(more, docs, percent))
@@ -255,3 +293,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and the one document of each group to keep."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, all columns kept.
+
+    The document with the smallest id stays, and of rows that share an id one.
+    Rows without an id and documents without words all stay.
+    """
+    dropped = near_duplicates(docs, percent).where(~F.col("kept")).select("doc_id").distinct()
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("_n")).where("_n > 1 and doc_id is not null").select("doc_id")
+    left = docs.join(dropped, "doc_id", "left_anti")
+    return left.join(repeated, "doc_id", "left_anti").unionByName(
+        left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    ).select(*docs.columns)
