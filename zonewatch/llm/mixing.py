@@ -29,7 +29,7 @@ def word_count(text: Column) -> Column:
 
 def prose_quality(text: Column) -> Column:
     """Quality weight in [0.1, 1]: the share of characters that prose is made of."""
-    clean = F.length(F.translate(text, NOISE, "")) / F.length(text)
+    clean = F.try_divide(F.length(F.translate(text, NOISE, "")), F.length(text))
     return F.greatest(F.coalesce(clean, F.lit(0.1)), F.lit(0.1))
 
 

@@ -57,7 +57,8 @@ def fill_ring(counts: dict[int, int], shards: int, virtual_nodes: int = 64) -> l
             filled[shard] += n
         return start + n
 
-    for cell in sorted(counts):
+    # Large cells first, so that a large group of equal texts is not what gets split.
+    for cell in sorted(counts, key=lambda c: (-counts[c], c)):
         at = bisect.bisect_left(cells, cell) % len(nodes)
         start = take(cell, 0, counts[cell], nodes[at][1])
         if start < counts[cell]:
