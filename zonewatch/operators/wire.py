@@ -40,7 +40,10 @@ def _typed(f: Column, kind: str) -> Column:
 
 def with_parsed_value(wire: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed value) and ``_is_object`` to raw messages."""
-    v = F.try_parse_json(F.col("msg_value"))
+    # The parser stops after the first value; text behind it breaks an enclosing list or object.
+    enclosed = [F.concat(F.lit(a), F.col("msg_value"), F.lit(b)) for a, b in (("[", "]"), ('{"v":', "}"))]
+    whole = F.try_parse_json(enclosed[0]).isNotNull() & F.try_parse_json(enclosed[1]).isNotNull()
+    v = F.when(whole, F.try_parse_json(F.col("msg_value")))
     # Valid JSON whose first non-blank character opens an object is an object.
     first = F.ltrim(F.col("msg_value"), F.lit(" \t\n\r"))
     return wire.withColumn("_v", v).withColumn(

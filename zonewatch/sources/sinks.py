@@ -26,7 +26,8 @@ def write_report_csv(df: DataFrame, path: str, per_run: str | None = None, order
     if per_run:
         writer_df = df.repartition(per_run)
         if order_by:
-            writer_df = writer_df.sortWithinPartitions(*order_by)
+            # The run comes first, or writing by run would sort again and lose the order.
+            writer_df = writer_df.sortWithinPartitions(per_run, *order_by)
         writer_df.write.option("header", True).partitionBy(per_run).csv(path)
         return
     if order_by:
