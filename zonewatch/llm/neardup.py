@@ -10,8 +10,8 @@ can be merged, and two sets agree in a register about as often as they overlap.
    is compared with one lead in each of its buckets: the class that meets most
    others over all bands, as the original of a group of copies does.  That joins
    large groups without comparing all their pairs.
-3. Buckets that still hold classes of several components are searched for every
-   remaining pair.
+3. Where a bucket still holds classes of several components, those that share
+   one of their rarest shingles are compared with each other.
 4. A likelihood estimate over all registers drops pairs that are clearly apart;
    the others are confirmed on their full sets.
 """
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewatch.llm.common import materialize, read_table
@@ -35,9 +35,6 @@ SHINGLE_WORDS = 5
 #: bands differ for one pair in 200,000.
 REGISTERS, PER_BAND = 128, 4
 BANDS = REGISTERS // PER_BAND
-#: Two bits of each register, compared before anything else; pairs at 0.75 differ
-#: in 32 bits on average, with a deviation of 6.
-MOST_BITS = 76
 #: Base of the logarithmic scale, and the largest point on it.
 BASE, FARTHEST = 1.001, 20.0
 #: Log-likelihood by which "apart" must win before a pair is dropped unseen.
@@ -46,8 +43,10 @@ MARGIN = 15.0
 PAIRS_TOGETHER = 100
 #: Size of the filter that keeps texts nobody asks for at home: 2**26 bits, 8 MB.
 FILTER_BITS = 1 << 26
+#: Counters for the frequency of shingles (8 MB).
+COUNTERS = 1 << 20
 
-SKETCH_SCHEMA = "doc_id {}, n_shingles long, set_low long, set_high long, bands array<long>, bits array<long>"
+SKETCH_SCHEMA = "doc_id {}, n_shingles long, set_low long, set_high long, bands array<long>"
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -97,7 +96,7 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """For each row ``doc_id``, ``n_shingles``, a 128-bit fingerprint of its set, its bands and their check bits."""
+    """For each row ``doc_id``, ``n_shingles``, a 128-bit fingerprint of its set and its bands."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 64):
@@ -109,12 +108,10 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                     found[filled] = registers([sets[i] for i in filled])
                 low = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64)
                 high = np.array([mix(s + np.uint64(7)).sum(dtype=np.uint64) for s in sets], np.uint64)
-                two = np.stack([found & 1, found >> 1 & 1], axis=2).reshape(len(sets), -1).astype(np.uint8)
-                arrays = [found.view(np.int64), np.packbits(two, axis=1).view(np.int64)]
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(low.view(np.int64)),
-                    pa.array(high.view(np.int64)), *[pa.array(list(a), pa.list_(pa.int64())) for a in arrays],
-                ], ["doc_id", "n_shingles", "set_low", "set_high", "bands", "bits"])
+                    pa.array(high.view(np.int64)), pa.array(list(found.view(np.int64)), pa.list_(pa.int64())),
+                ], ["doc_id", "n_shingles", "set_low", "set_high", "bands"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(sketch, SKETCH_SCHEMA.format(kind))
@@ -222,9 +219,63 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return needed.repartition(*order).sortWithinPartitions(*order, "_role").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
-def _bit_distance(a: Column, b: Column) -> Column:
-    words = 2 * REGISTERS // 64
-    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(words)), F.lit(0))
+def _sharing_rare_shingles(apart: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a`` < ``b``) of different components in ``apart`` that can still be similar.
+
+    If all shingles stand in one order, two sets that overlap by ``percent``
+    share one among the first few of each.  The order is from rare to frequent:
+    a text that strayed too far from the original of a large group has only
+    shingles of its own there, and meets none of the group.  Frequencies are
+    counted in a table of fixed size; where shingles share a counter the order
+    is less sharp, and no pair is lost.
+    """
+    spark = docs.sparkSession
+    texts = docs.select("doc_id", "text").where(_asked_for(apart, spark)("doc_id"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for own in shingle_sets(t.as_py() for t in batch.column("text")):
+                np.add.at(counts, own % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+    table = texts.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[table["counter"].to_numpy()] = table["n"].to_numpy()
+    shared = spark.sparkContext.broadcast(frequency)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), 0)]
+            for own in shingle_sets(t.as_py() for t in batch.column("text")):
+                often, n = shared.value[own % np.uint64(COUNTERS)], len(own)
+                # No set that is similar to this one shares fewer shingles than the smallest similar subset.
+                chosen = np.lexsort((own, often))[:n + percent * n // -100 + 1 if n else 0]
+                # A counter that only one text has reached holds a shingle no other text has.
+                met = np.flatnonzero(often[chosen] > 1)
+                found.append((own[chosen[met]], met + 1, n))
+            names, places, sizes = zip(*found, strict=True)
+            each = [len(x) for x in names]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(each)) - 1, each))),
+                pa.array(np.concatenate(names).view(np.int64)), pa.array(np.concatenate(places)), pa.array(np.repeat(sizes, each)),
+            ], ["doc_id", "shingle", "place", "n"])
+
+    rows = materialize(
+        texts.mapInArrow(first, f"doc_id {kind}, shingle long, place long, n long").join(apart, "doc_id"), "neardup"
+    )
+    # Of a pair, "s" is the smaller set, which needs fewer of its shingles.
+    needed = lambda size: F.ceil(percent * size / (100 + percent))
+    smaller = rows.where(F.col("place") <= F.col("n") - needed(2 * F.col("n")) + 1).alias("s")
+    least = needed(F.col("s.n") + F.col("l.n"))
+    return smaller.join(
+        rows.alias("l"),
+        (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.component") != F.col("l.component"))
+        & (F.struct("s.n", "s.doc_id") < F.struct("l.n", "l.doc_id"))
+        & (F.col("s.place") <= F.col("s.n") - least + 1) & (F.col("l.place") <= F.col("l.n") - least + 1),
+    ).select(F.least("s.doc_id", "l.doc_id").alias("a"), F.greatest("s.doc_id", "l.doc_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -260,21 +311,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         "band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     mixed = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_buckets = placed.join(mixed.where("low != high").select("band", "key"), ["band", "key"]).join(
-        classes.select("doc_id", "n_shingles", "bits"), "doc_id"
+    apart = materialize(
+        placed.join(mixed.where("low != high").select("band", "key"), ["band", "key"]).select("doc_id", "component").distinct(),
+        "neardup",
     )
-    left, right = open_buckets.alias("l"), open_buckets.alias("r")
-    sizes = [F.col("l.n_shingles"), F.col("r.n_shingles")]
     compared = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = left.join(
-        right,
-        (F.col("l.band") == F.col("r.band")) & (F.col("l.key") == F.col("r.key"))
-        & (F.col("l.component") < F.col("r.component"))
-        & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-        & (_bit_distance(F.col("l.bits"), F.col("r.bits")) <= MOST_BITS),
-    ).select(
-        F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")
-    ).distinct().join(compared, ["a", "b"], "left_anti")
+    rest = _sharing_rare_shingles(apart, docs, percent).join(compared, ["a", "b"], "left_anti")
     more = materialize(_estimated(rest, classes, percent), "neardup")
     if not more.isEmpty():
         links = links.unionByName(_confirmed(more, docs, percent))
