@@ -11,7 +11,7 @@ from zonewatch.sources.sinks import write_report_csv
 
 def test_text_behind_a_json_value_makes_the_message_invalid(spark):
     # Made-up messages: whole objects first, then damaged ones.
-    good = ['{"id":"x"}', ' {"id":"x"} ']
+    good = ['{"id":"x"}', ' {"id":"x"} ', '{"id":"x","id":"y"}']
     bad = ['{"id":"x"} xyz', '{"id":"x"}}', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "[1]", '{"id":', None]
     rows = with_parsed_value(spark.createDataFrame([(m,) for m in good + bad], "msg_value string")).collect()
     assert {r["msg_value"]: r["_is_object"] for r in rows} == dict.fromkeys(good, True) | dict.fromkeys(bad, False)

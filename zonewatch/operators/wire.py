@@ -40,6 +40,8 @@ def _typed(f: Column, kind: str) -> Column:
 
 def with_parsed_value(wire: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed value) and ``_is_object`` to raw messages."""
+    # Repeated field names are valid JSON; the last value counts.
+    wire.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value; text behind it breaks an enclosing list or object.
     enclosed = [F.concat(F.lit(a), F.col("msg_value"), F.lit(b)) for a, b in (("[", "]"), ('{"v":', "}"))]
     whole = F.try_parse_json(enclosed[0]).isNotNull() & F.try_parse_json(enclosed[1]).isNotNull()
