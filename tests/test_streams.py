@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import tempfile
 import time
 
@@ -85,7 +86,7 @@ def test_consumer_over_two_batches_equals_one_pass_and_survives_restart(spark, s
     assert spark.read.parquet(f"{out}/dlq").filter(F.col("retry_count") < RU.MAX_ATTEMPTS).count() == 0
 
 
-def test_state_store_reuse_matches_batch_rule(spark, sf001):
+def test_reuse_labels_match_batch_rule(spark, sf001):
     labels = request_jobs.ttl_reuse_stream(spark, sf001)
     norm = RQ.with_result_key(RQ.normalize_requests(read_table(spark, sf001, "attempts"), read_zones(spark, sf001)))
     batch, _ = RU.consume(norm)
@@ -111,22 +112,52 @@ def test_window_stream_counts_every_decoded_event_once_per_window(spark, sf001):
     assert table.agg(F.sum("total_events")).first()[0] == 2 * decoded.count()
 
 
-def test_state_store_reuse_carries_periods_across_batches(spark, sf001):
-    from zonewatch.functions.timefmt import epoch_to_timestamp
-
+def test_reuse_labels_carry_periods_across_batches(spark, sf001):
     folder = _split_attempts(spark, sf001)
     zones = read_zones(spark, sf001)
     stream = RQ.with_result_key(RQ.normalize_requests(stream_table(spark, folder, "attempts", max_files_per_trigger=1), zones))
-    stream = stream.withColumn("event_time", epoch_to_timestamp(F.col("ts"))).withWatermark("event_time", "3600 seconds")
-    out = tempfile.mkdtemp(prefix="reuse-state-")
-    q = (consumer.reuse_state_stream(stream).writeStream.format("parquet").outputMode("append")
-         .option("path", f"{out}/labels").option("checkpointLocation", f"{out}/cp").trigger(availableNow=True).start())
+    out = tempfile.mkdtemp(prefix="reuse-labels-")
+    q = consumer.start_reuse_labels(stream, out, f"{out}/cp")
     q.awaitTermination()
     assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 2
-    labels = spark.read.schema(consumer.REUSE_OUTPUT_SCHEMA).parquet(f"{out}/labels")
     norm = RQ.with_result_key(RQ.normalize_requests(read_table(spark, sf001, "attempts"), zones))
     batch, _ = RU.consume(norm)
     mapped = F.when(F.col("outcome") == "hit", "hit").when(F.col("outcome") == "miss_ok", "success").otherwise("failure")
     want = sorted(tuple(r) for r in batch.select("result_key", "id", "ts", mapped.alias("label")).collect())
-    got = sorted(tuple(r) for r in labels.select("result_key", "id", "ts", "label").collect())
+    got = sorted(tuple(r) for r in consumer.read_reuse_labels(spark, out).select("result_key", "id", "ts", "label").collect())
     assert got == want
+
+
+def _labels_of_batches(spark, batches):
+    """Labels by attempt id for made-up attempts ``(key, id, ts, backend_ok)``, one file per micro-batch."""
+    folder, out = tempfile.mkdtemp(prefix="keyed-"), tempfile.mkdtemp(prefix="reuse-labels-")
+    schema = "escenario string, result_key string, id string, ts double, retry_n int, error string, backend_ok boolean"
+    for rows in batches:
+        keyed = [("run", key, name, float(ts), 0, None, ok) for key, name, ts, ok in rows]
+        spark.createDataFrame(keyed, schema).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    consumer.start_reuse_labels(stream, out, f"{out}/cp").awaitTermination()
+    return {r.id: (r.label, r.stored_at) for r in consumer.read_reuse_labels(spark, out).collect()}
+
+
+def test_reuse_labels_of_late_and_expired_attempts(spark):
+    got = _labels_of_batches(spark, [
+        [("k", "a", 10_000, True), ("k", "b", 14_000, True)],
+        # Inside the first period, between the two, after the second; a success before all of them.
+        [("k", "c", 11_000, False), ("k", "d", 13_700, False), ("k", "e", 20_000, False), ("k", "f", 9_000, True)],
+        # The late period ends where the next begins.
+        [("k", "g", 9_500, False), ("k", "h", 10_500, False), ("k", "i", 8_999, False), ("other", "j", 10_500, False)],
+    ])
+    assert got == {
+        "a": ("success", 10_000), "b": ("success", 14_000), "c": ("hit", 10_000), "d": ("failure", None),
+        "e": ("failure", None), "f": ("success", 9_000), "g": ("hit", 9_000), "h": ("hit", 10_000),
+        "i": ("failure", None), "j": ("failure", None),
+    }
+
+
+def test_reuse_labels_of_a_key_with_many_attempts(spark):
+    times = random.Random(4).sample(range(30_000), 30_000)
+    got = _labels_of_batches(spark, [[("k", f"r{t}", t, True) for t in times]])
+    assert {name for name, (label, _) in got.items() if label == "success"} == {f"r{t}" for t in range(0, 30_000, 3600)}
+    assert len(got) == 30_000

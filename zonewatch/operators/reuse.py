@@ -103,22 +103,15 @@ def _double_chain(succ: DataFrame, start: DataFrame, keys: list[str], ttl: float
 
 
 def reuse_openers(rows: DataFrame, keys: list[str], success: Column, ttl: float = TTL_S,
-                  seeds: DataFrame | None = None, frontier_rounds: int = FRONTIER_ROUNDS) -> DataFrame:
+                  frontier_rounds: int = FRONTIER_ROUNDS) -> DataFrame:
     """The chain of period openers per key: ``keys`` + ``_o`` (an ``_ord`` value).
 
     The first ``frontier_rounds`` openers after the first are found one round
     at a time (a scan of the successes and a grouped minimum per round, cheap
     for the usual short chains); longer chains switch to pointer doubling.
-    ``seeds`` (``keys`` + ``_o``) are periods opened before these rows, as kept
-    by a streaming store; they are part of the result.
     """
     succ = rows.filter(success).select(*keys, "_ord").persist()
-    first = succ.groupBy(*keys).agg(F.min("_ord").alias("_o"))
-    if seeds is not None:
-        # A stored period is not a success of these rows: its next opener comes from one plain round.
-        frontier_rounds = max(frontier_rounds, 1)
-        first = first.join(seeds.select(*keys), keys, "left_anti").unionByName(seeds.select(*keys, "_o"))
-    frontier = first.checkpoint()
+    frontier = succ.groupBy(*keys).agg(F.min("_ord").alias("_o")).checkpoint()
     chain = [frontier]
     rounds = 0
     while True:
@@ -170,9 +163,7 @@ def route(success: Column, retry_n: Column, max_attempts: int = MAX_ATTEMPTS) ->
     """(outcome, retry_count, retried) of a labelled attempt.
 
     Failures count one more attempt and go to dead letter once the count
-    reaches ``max_attempts``, else to retry.  A success not reused and not
-    opening a period is a late arrival before its key's stored period (streams
-    only); it is answered but opens nothing.
+    reaches ``max_attempts``, else to retry.
     """
     failed = ~F.col("_hit") & ~success
     new_count = F.when(failed, retry_n + F.lit(1)).otherwise(retry_n)
@@ -187,8 +178,7 @@ def route(success: Column, retry_n: Column, max_attempts: int = MAX_ATTEMPTS) ->
 
 
 def consume(normalized: DataFrame, ttl: float = TTL_S, max_attempts: int = MAX_ATTEMPTS,
-            seeds: DataFrame | None = None, keys: list[str] | None = None,
-            frontier_rounds: int = FRONTIER_ROUNDS) -> tuple[DataFrame, DataFrame]:
+            keys: list[str] | None = None, frontier_rounds: int = FRONTIER_ROUNDS) -> tuple[DataFrame, DataFrame]:
     """Label keyed, normalized attempts with reuse and routing.
 
     Returns (attempts with ``outcome``, ``retry_count_out``, ``retried``,
@@ -198,7 +188,7 @@ def consume(normalized: DataFrame, ttl: float = TTL_S, max_attempts: int = MAX_A
     keys = keys or ["escenario", "result_key"]
     success = F.col("error").isNull() & F.coalesce(F.col("backend_ok"), F.lit(False))
     ordered = with_order(normalized, keys)
-    openers = reuse_openers(ordered, keys, success, ttl, seeds, frontier_rounds)
+    openers = reuse_openers(ordered, keys, success, ttl, frontier_rounds)
     labelled = label_reuse(ordered, openers, keys, ttl)
     outcome, count, retried = route(success, F.col("retry_n"), max_attempts)
     return (

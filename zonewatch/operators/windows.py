@@ -106,7 +106,7 @@ def latest_windows(docs: DataFrame, extra_order: list[str] | None = None) -> Dat
     )
 
 
-def first_n_windows(docs: DataFrame, n: int = 10_000) -> DataFrame:
+def first_n_windows(docs: DataFrame, n: int) -> DataFrame:
     """The ``n`` earliest stored windows by ``window_end`` (a bounded read, for
     clients that page through the table); reports read the whole table."""
     if n < 1:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonewatch.functions.numeric import shortest_decimal
-from zonewatch.functions.timefmt import epoch_to_timestamp
 from zonewatch.operators import requests as RQ
 from zonewatch.operators import retries as RT
 from zonewatch.operators import reuse as RU
@@ -114,19 +113,13 @@ def reprocess_retries(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def ttl_reuse_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                      ttl: float = RU.TTL_S) -> DataFrame:
-    """Streaming result reuse with per-key state across micro-batches; returns the
+    """Streaming result reuse with periods kept across micro-batches; returns the
     labelled attempts (hit, success or failure)."""
     use_utc(spark)
     base = output_dir or run_dir(spark, "reuse_stream")
     stream = RQ.with_result_key(RQ.normalize_requests(stream_table(spark, data_dir, "attempts"), read_zones(spark, data_dir)))
-    stream = stream.withColumn("event_time", epoch_to_timestamp(F.col("ts"))).withWatermark("event_time", f"{int(ttl)} seconds")
-    q = (
-        consumer.reuse_state_stream(stream, ttl).writeStream.format("parquet").outputMode("append")
-        .option("path", f"{base}/labels").option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    return spark.read.schema(consumer.REUSE_OUTPUT_SCHEMA).parquet(f"{base}/labels")
+    consumer.start_reuse_labels(stream, base, f"{base}/checkpoint", ttl).awaitTermination()
+    return consumer.read_reuse_labels(spark, base)
 
 
 def precompute_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None,

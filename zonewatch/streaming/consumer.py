@@ -1,4 +1,4 @@
-"""The request consumer as a streaming job, and the stateful reuse stream.
+"""The request consumer and the reuse labels as streaming jobs.
 
 ``start_consumer`` reads request attempts as a stream and, per micro-batch:
 answers reuse from the stored periods (the store is a table of period
@@ -9,23 +9,19 @@ output of batch ``n`` goes to its own ``batch_id=n`` folder and is replaced
 when the batch is replayed, and the checkpoint records which batches are
 done, so a restart neither loses nor repeats outputs.
 
-Within a batch attempts are taken in ``(ts, id, retry_count)`` order; across
-batches they are taken in arrival order.
+Across batches attempts are taken in arrival order: one that falls into any
+period stored before is a hit, however late it comes.  The others of a batch
+are taken in ``(ts, id, retry_count)`` order.
 
-``reuse_state_stream`` is the same reuse rule kept in Spark's state store per
-key with ``applyInPandasWithState``; each key's state is one opener time.
+``start_reuse_labels`` keeps the same periods and only labels the attempts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from zonewatch.operators import requests as RQ
 from zonewatch.operators import reuse as RU
@@ -56,24 +52,61 @@ EVENT_SCHEMA = T.StructType([
 ])
 
 
-def _seeds(spark: SparkSession, store_dir: str, batch_id: int, since: float | None, ttl: float) -> DataFrame:
-    """Latest stored period per key written by batches before ``batch_id``.
+KEYS = ["escenario", "result_key"]
+
+
+def _with_stored_period(attempts: DataFrame, store_dir: str, batch_id: int, ttl: float) -> DataFrame:
+    """Add ``stored_at``: the start of the period, stored by batches before
+    ``batch_id``, that covers the attempt; null without one.
 
     The store is partitioned by ``period`` (stored time in ttl-sized steps);
-    only periods that can still cover attempts at or after ``since`` are read,
-    so the read stays bounded however long the stream runs.
+    only periods that can cover these attempts are read, so the read stays
+    bounded however long the stream runs.
     """
-    store = spark.read.schema(STORE_SCHEMA).parquet(store_dir).filter(F.col("batch_id") < F.lit(batch_id))
-    if since is not None:
-        store = store.filter(F.col("period") >= F.lit(int((since - ttl) // ttl)))
-    latest = store.groupBy("escenario", "result_key").agg(F.max(F.struct("stored_at", "opener_id")).alias("_s"))
-    return latest.select(
-        "escenario", "result_key",
-        F.struct(
-            F.col("_s.stored_at").alias("ts"), F.lit(False).alias("no_id"), F.lit(None).cast("string").alias("id"),
-            F.lit(-1).alias("retry_n"), F.lit(-1).alias("_copy"),
-        ).alias("_o"),
+    first, last = attempts.agg(F.min("ts"), F.max("ts")).first()
+    store = attempts.sparkSession.read.schema(STORE_SCHEMA).parquet(store_dir).filter(F.col("batch_id") < F.lit(batch_id))
+    if first is not None:
+        store = store.filter(F.col("period").between(int(first // ttl) - 1, int(last // ttl)))
+    # A late success may have opened a period that reaches into the next one: it ends there.
+    following = F.lead("stored_at").over(Window.partitionBy(*KEYS).orderBy("stored_at"))
+    periods = store.select(*KEYS, "stored_at", "period").distinct().withColumn(
+        "_ends", F.least(F.col("stored_at") + F.lit(ttl), following)
+    ).withColumn("_step", F.explode(F.array(F.col("period"), F.col("period") + 1))).drop("period")
+    a, p = attempts.withColumn("_step", F.floor(F.col("ts") / F.lit(ttl))).alias("a"), periods.alias("p")
+    covered = [F.col(f"a.{k}").eqNullSafe(F.col(f"p.{k}")) for k in KEYS] + [
+        F.col("a._step") == F.col("p._step"), F.col("a.ts") >= F.col("p.stored_at"), F.col("a.ts") < F.col("p._ends"),
+    ]
+    return a.join(p, covered, "left").select(*[F.col(f"a.{c}") for c in attempts.columns], "p.stored_at")
+
+
+def _label_batch(keyed: DataFrame, batch_id: int, store_dir: str, ttl: float, max_attempts: int) -> DataFrame:
+    """Label one micro-batch of keyed attempts and store the periods it opens.
+
+    Adds ``outcome``, ``retry_count_out``, ``retried`` and ``stored_at`` (null
+    for a failure).
+    """
+    attempts = _with_stored_period(keyed, store_dir, batch_id, ttl).checkpoint()
+    added = ["outcome", "retry_count_out", "retried", "stored_at"]
+    reused = attempts.filter(F.col("stored_at").isNotNull()).select(
+        *keyed.columns, F.lit("hit").alias("outcome"), F.col("retry_n").cast("int").alias("retry_count_out"),
+        (F.col("retry_n") > 0).alias("retried"), "stored_at",
+    )
+    fresh, openers = RU.consume(attempts.filter(F.col("stored_at").isNull()).drop("stored_at"), ttl, max_attempts)
+    labelled = fresh.withColumn("stored_at", F.col("_opener.ts")).select(*keyed.columns, *added).unionByName(reused)
+    (
+        openers.select(
+            *KEYS, F.col("_o.ts").alias("stored_at"), F.col("_o.id").alias("opener_id"),
+            F.floor(F.col("_o.ts") / F.lit(ttl)).cast("long").alias("period"), F.lit(batch_id).cast("long").alias("batch_id"),
+        )
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("period", "batch_id").parquet(store_dir)
     )
+    return labelled
+
+
+def _create_store(spark: SparkSession, store_dir: str) -> None:
+    empty = spark.createDataFrame([], T.StructType(STORE_SCHEMA.fields[:-2]))
+    empty.write.mode("ignore").parquet(f"{store_dir}/period=-1/batch_id=-1")
 
 
 def _last_error(error_col: str = "error") -> F.Column:
@@ -93,10 +126,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, zones: D
         if batch.isEmpty():
             return
         norm = RQ.with_result_key(RQ.normalize_requests(batch, zones))
-        since = batch.agg(F.min("ts")).first()[0]
-        seeds = _seeds(spark, f"{out_dir}/store", batch_id, since, ttl)
-        labelled, openers = RU.consume(norm, ttl, max_attempts, seeds=seeds)
-        labelled = labelled.persist()
+        labelled = _label_batch(norm, batch_id, f"{out_dir}/store", ttl, max_attempts).persist()
         events = labelled.select(*[F.col("retry_count_out").alias("retry_count") if c == "retry_count" else F.col(c)
                                    for c in EVENT_COLUMNS])
         write_batch(events, f"{out_dir}/events", batch_id)
@@ -106,14 +136,6 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, zones: D
         )
         write_batch(failed.filter(F.col("outcome") == "retry").drop("outcome"), f"{out_dir}/retry", batch_id)
         write_batch(failed.filter(F.col("outcome") == "dlq").drop("outcome"), f"{out_dir}/dlq", batch_id)
-        new_periods = openers.filter(F.col("_o.retry_n") >= 0).select(
-            "escenario", "result_key", F.col("_o.ts").alias("stored_at"), F.col("_o.id").alias("opener_id"),
-            F.floor(F.col("_o.ts") / F.lit(ttl)).cast("long").alias("period"), F.lit(batch_id).cast("long").alias("batch_id"),
-        )
-        (
-            new_periods.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("period", "batch_id").parquet(f"{out_dir}/store")
-        )
         labelled.unpersist()
     finally:
         batch.unpersist()
@@ -124,8 +146,7 @@ def start_consumer(attempts_stream: DataFrame, zones: DataFrame, out_dir: str, c
                    processing_time: str = "1 second") -> StreamingQuery:
     """Start the request consumer over a stream of request attempts."""
     spark = attempts_stream.sparkSession
-    empty_store = spark.createDataFrame([], T.StructType(STORE_SCHEMA.fields[:-2]))
-    empty_store.write.mode("ignore").parquet(f"{out_dir}/store/period=-1/batch_id=-1")
+    _create_store(spark, f"{out_dir}/store")
     spark.createDataFrame([], T.StructType(EVENT_SCHEMA.fields)).write.mode("ignore").parquet(f"{out_dir}/events/batch_id=-1")
     for route in ("retry", "dlq"):
         spark.createDataFrame([], ATTEMPTS_SCHEMA).write.mode("ignore").parquet(f"{out_dir}/{route}/batch_id=-1")
@@ -144,7 +165,7 @@ def read_events(spark: SparkSession, out_dir: str) -> DataFrame:
         f"{out_dir}/events").select(*EVENT_COLUMNS)
 
 
-REUSE_OUTPUT_SCHEMA = T.StructType([
+REUSE_LABEL_SCHEMA = T.StructType([
     T.StructField("escenario", T.StringType()),
     T.StructField("result_key", T.StringType()),
     T.StructField("id", T.StringType()),
@@ -155,46 +176,33 @@ REUSE_OUTPUT_SCHEMA = T.StructType([
 ])
 
 
-def _reuse_fold(ttl: float):
-    def fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        stored = state.get[0] if state.exists else None
-        for pdf in pdfs:
-            pdf = pdf.sort_values(["ts", "id", "retry_n"], kind="stable", na_position="last")
-            labels, opened_at = [], []
-            for ts, ok in zip(pdf["ts"].to_numpy(), pdf["ok"].to_numpy()):
-                if stored is not None and stored <= ts < stored + ttl:
-                    labels.append("hit")
-                elif ok:
-                    stored = float(ts)
-                    labels.append("success")
-                else:
-                    labels.append("failure")
-                opened_at.append(stored)
-            yield pd.DataFrame({
-                "escenario": pdf["escenario"], "result_key": pdf["result_key"], "id": pdf["id"], "ts": pdf["ts"],
-                "retry_count": pdf["retry_n"].astype("int32"), "label": labels, "stored_at": opened_at,
-            })
-        if stored is not None:
-            state.update((stored,))
-            state.setTimeoutTimestamp(int((stored + ttl) * 1000) + 1)
-
-    return fold
-
-
-def reuse_state_stream(keyed_attempts: DataFrame, ttl: float = RU.TTL_S) -> DataFrame:
-    """Label a stream of keyed attempts hit / success / failure with per-key state.
-
-    ``keyed_attempts`` needs ``escenario, result_key, id, ts, retry_n, error,
-    backend_ok`` and an ``event_time`` column with a watermark; a key's state
-    is dropped once the watermark passes the end of its reuse period.
+def start_reuse_labels(keyed_attempts: DataFrame, out_dir: str, checkpoint_dir: str, ttl: float = RU.TTL_S) -> StreamingQuery:
+    """Label a stream of keyed attempts hit, success or failure, with the start of the period that serves them.
+
+    ``keyed_attempts`` needs ``escenario, result_key, id, ts, retry_n, error``
+    and ``backend_ok``.  Labels go to ``<out_dir>/labels``, periods to
+    ``<out_dir>/store``.
     """
-    rows = keyed_attempts.select(
-        "escenario", "result_key", "id", "ts", "retry_n", "event_time",
-        (F.col("error").isNull() & F.coalesce(F.col("backend_ok"), F.lit(False))).alias("ok"),
-    )
-    return rows.groupBy("escenario", "result_key").applyInPandasWithState(
-        _reuse_fold(ttl), REUSE_OUTPUT_SCHEMA, "stored_at double", "append", GroupStateTimeout.EventTimeTimeout,
+    spark = keyed_attempts.sparkSession
+    _create_store(spark, f"{out_dir}/store")
+    spark.createDataFrame([], REUSE_LABEL_SCHEMA).write.mode("ignore").parquet(f"{out_dir}/labels/batch_id=-1")
+
+    def label(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*KEYS, "id", "ts", "retry_n", "error", "backend_ok")
+        labelled = _label_batch(rows, batch_id, f"{out_dir}/store", ttl, RU.MAX_ATTEMPTS)
+        name = F.when(F.col("outcome") == "hit", "hit").when(F.col("outcome") == "miss_ok", "success").otherwise("failure")
+        write_batch(
+            labelled.select(*KEYS, "id", "ts", F.col("retry_n").cast("int").alias("retry_count"), name.alias("label"), "stored_at"),
+            f"{out_dir}/labels", batch_id,
+        )
+
+    return (
+        keyed_attempts.writeStream.foreachBatch(label).option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True).start()
     )
+
+
+def read_reuse_labels(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every attempt that ``start_reuse_labels`` has labelled."""
+    fields = [*REUSE_LABEL_SCHEMA.fields, T.StructField("batch_id", T.LongType())]
+    return spark.read.schema(T.StructType(fields)).parquet(f"{out_dir}/labels").drop("batch_id")
