@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from zonewatch.operators import zones as Z
 from zonewatch.plans import request_jobs, stats_jobs, window_jobs, zone_jobs
+from zonewatch.sources.tables import read_buildings, read_zones
 
 
 def _plan(df) -> str:
@@ -43,3 +47,21 @@ def test_consumer_lag_shuffles_once(spark, sf001):
 
     plan = _plan(backlog_jobs.consumer_lag(spark, sf001))
     assert sum(1 for line in plan.splitlines() if line.strip().startswith("+- Exchange")) == 1
+
+
+def test_buildings_are_aggregated_before_any_shuffle(spark, sf001):
+    zones = read_zones(spark, sf001)
+    asked = Z.histogram_params(zones)
+    per_zone = asked.groupBy("zone_id").agg(
+        F.array_sort(F.collect_set("confidence_min")).alias("thresholds"), F.array_sort(F.collect_set("bins")).alias("bin_counts")
+    ).checkpoint()
+    assigned = Z.assign_zones(read_buildings(spark, sf001), zones)
+    plan = _plan(Z.level_aggregates(assigned, per_zone.select("zone_id", "thresholds"), per_zone.select("zone_id", "bin_counts")))
+    assert "SortMergeJoin" not in plan and len(re.findall(r"- Exchange \(", plan)) == 1
+
+
+def test_many_thresholds_give_the_same_answers(spark, sf001, monkeypatch):
+    rows = sorted(map(tuple, zone_jobs.zone_count(spark, sf001).collect()))
+    monkeypatch.setattr(Z, "MAX_BROADCAST_VALUES", 0)
+    monkeypatch.setattr(Z, "MAX_BROADCAST_ZONES", 0)
+    assert sorted(map(tuple, zone_jobs.zone_count(spark, sf001).collect())) == rows

@@ -20,7 +20,7 @@ PARAM_KEYS = ["type", "zone_id", "confidence_min", "zone_id_b", "bins"]
 
 
 def _zone_ids(zones: DataFrame, flag: str, key: str) -> DataFrame:
-    return F.broadcast(zones.select(F.col("zone_id").alias(key), F.lit(True).alias(flag)).distinct())
+    return Z.small_lookup(zones.select(F.col("zone_id").alias(key), F.lit(True).alias(flag)).distinct())
 
 
 def normalize_requests(attempts: DataFrame, zones: DataFrame) -> DataFrame:

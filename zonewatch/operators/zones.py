@@ -25,6 +25,8 @@ DEFAULT_THRESHOLDS = (0.0, 0.3, 0.5, 0.7, 0.9)
 DEFAULT_BINS = (3, 5, 7, 10)
 # Largest catalogue that is broadcast; larger ones are matched through a grid.
 MAX_BROADCAST_ZONES = 50_000
+# Most thresholds or bucket counts that are broadcast to the points (8 MB of numbers).
+MAX_BROADCAST_VALUES = 1_000_000
 # Grid cell size (degrees) used to match points to a catalogue too large to broadcast.
 GRID_CELL_DEG = 0.01
 
@@ -34,6 +36,17 @@ def zone_catalog(zones: DataFrame) -> DataFrame:
     return zones.select("zone_id", "lat_min", "lat_max", "lon_min", "lon_max", "area_km2")
 
 
+def small_lookup(lookup: DataFrame) -> DataFrame:
+    """``lookup``, one row per zone, marked for broadcast if it is within the limit."""
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ZONES else lookup
+
+
+def _small_arrays(per_zone: DataFrame, values: str) -> DataFrame:
+    """``per_zone`` marked for broadcast if its ``values`` arrays are within the limit together."""
+    total = per_zone.agg(F.sum(F.size(values) + F.lit(1))).first()[0] or 0
+    return F.broadcast(per_zone) if total <= MAX_BROADCAST_VALUES else per_zone
+
+
 def _catalog_stats(zones: DataFrame):
     """Row count and overall bounding box of a catalogue, in one small job."""
     return zones.agg(
@@ -153,11 +166,13 @@ def level_aggregates(assigned: DataFrame, levels: DataFrame, zone_bins: DataFram
     Returns counts per (zone_id, level, bins, bucket): rows with null ``bins``
     carry the point count, area sum and area count per level; rows with a
     bucket count ``bins`` carry the histogram count per level and bucket.
-    ``zone_bins`` lists, per zone, the bucket counts wanted (optional).
+    ``zone_bins`` lists, per zone, the bucket counts wanted (optional).  Both
+    travel to the points while they are small, so points are not shuffled
+    before they are aggregated.
     """
-    tagged = _tag_levels(assigned.select("zone_id", "confidence", "area_in_meters"), levels)
+    tagged = _tag_levels(assigned.select("zone_id", "confidence", "area_in_meters"), _small_arrays(levels, "thresholds"))
     if zone_bins is not None:
-        tagged = tagged.join(zone_bins, "zone_id", "left")
+        tagged = tagged.join(_small_arrays(zone_bins, "bin_counts"), "zone_id", "left")
         choices = F.concat(F.array(F.lit(None).cast("int")), F.coalesce("bin_counts", F.array().cast("array<int>")))
     else:
         choices = F.array(F.lit(None).cast("int"))
@@ -202,7 +217,7 @@ def threshold_stats(assigned: DataFrame, params: DataFrame) -> DataFrame:
 
 def profile_from_stats(stats: DataFrame, zones: DataFrame, params: DataFrame) -> DataFrame:
     """n, avg_area, total_area and density for the wanted (zone_id, confidence_min) pairs."""
-    areas = F.broadcast(zone_catalog(zones).select("zone_id", "area_km2"))
+    areas = small_lookup(zone_catalog(zones).select("zone_id", "area_km2"))
     return (
         params.select("zone_id", "confidence_min").distinct()
         .join(stats, ["zone_id", "confidence_min"], "left")
