@@ -207,14 +207,19 @@ def shingles(text: str | None) -> set:
     return {tuple(own[i:i + 5]) for i in range(len(own) - 4)} or ({tuple(own)} if own else set())
 
 
-def test_near_duplicate_groups_equal_brute_force(docs, texts, nothing):
-    sets = {i: shingles(t) for i, t, _ in texts}
+def brute_force_groups(sets: dict[int, set]) -> dict[int, int]:
     group = {i: i for i in sets}
     for a, b in itertools.combinations(sorted(sets), 2):
         both = len(sets[a] & sets[b])
         if both and 100 * both >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
+    return group
+
+
+def test_near_duplicate_groups_equal_brute_force(docs, texts, nothing):
+    sets = {i: shingles(t) for i, t, _ in texts}
+    group = brute_force_groups(sets)
     rows = neardup.near_duplicates(docs).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), group[i]) for i, s in sets.items()}
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
@@ -223,6 +228,25 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts, nothing):
     assert neardup.near_duplicates(nothing).count() == 0
 
 
+def test_copies_around_the_threshold_are_grouped_as_by_brute_force(spark):
+    rng = random.Random(8)
+    base, rows = words(rng, 150), []
+    for i in range(300):
+        copy = list(base)
+        # One to twelve changes: about half of the copies are too far from the original.
+        for _ in range(i % 12 + 1):
+            copy[rng.randrange(150)] = "changed" + str(rng.randrange(40))
+        # Some are changed copies of the copy before, too.
+        if i % 7 == 0 and rows:
+            copy = rows[-1][1].split()
+            copy[rng.randrange(150)] = "again"
+        rows.append((i, " ".join(copy[:150 - i % 5])))
+    group = brute_force_groups({i: shingles(t) for i, t in rows})
+    assert 20 < len(set(group.values())) < 280
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == group
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(2).sample(range(200), 200)
     edges = spark.createDataFrame([*zip(order, order[1:], strict=False), (300, 301), (7, 7)], "a long, b long")
