@@ -44,6 +44,12 @@ def test_cumulative_stats_matches_sql(spark, data_dir):
     assert_same_rows(got, want)
 
 
+def test_cumulative_stats_leave_nothing_cached(spark, sf001):
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    backlog_jobs.cumulative_stats(spark, sf001).count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+
 def test_cumulative_totals_never_fall(spark, data_dir):
     from pyspark.sql import Window
     from pyspark.sql import functions as F

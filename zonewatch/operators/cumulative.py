@@ -69,7 +69,7 @@ def cumulative_stats(snapshots: DataFrame, events: DataFrame) -> DataFrame:
     """Per (run, sample): ok throughput, exact p50/p95, retry, dead-letter and
     recovery rates (3 dp) over events so far, plus ok and total counts."""
     samples = sample_index(snapshots)
-    tagged = tag_intervals(events.select("escenario", "id", "outcome", "retried", "latencia_ms", "ts"), samples).persist()
+    tagged = tag_intervals(events.select("escenario", "id", "outcome", "retried", "latencia_ms", "ts"), samples).checkpoint()
     o = F.col("outcome")
     per = tagged.groupBy("escenario", "j0").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(is_ok(o)).alias("ok"), F.count_if(is_outcome(o, "retry")).alias("rt"),
