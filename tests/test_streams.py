@@ -147,12 +147,12 @@ def test_reuse_labels_of_late_and_expired_attempts(spark):
         # Inside the first period, between the two, after the second; a success before all of them.
         [("k", "c", 11_000, False), ("k", "d", 13_700, False), ("k", "e", 20_000, False), ("k", "f", 9_000, True)],
         # The late period ends where the next begins.
-        [("k", "g", 9_500, False), ("k", "h", 10_500, False), ("k", "i", 8_999, False), ("other", "j", 10_500, False)],
+        [("k", "g", 9_500, False), ("k", "h", 10_500, False), ("k", "i", 8_999, False), ("other", "j", 10_500, False), ("k", "n", "nan", False)],
     ])
     assert got == {
         "a": ("success", 10_000), "b": ("success", 14_000), "c": ("hit", 10_000), "d": ("failure", None),
         "e": ("failure", None), "f": ("success", 9_000), "g": ("hit", 9_000), "h": ("hit", 10_000),
-        "i": ("failure", None), "j": ("failure", None),
+        "i": ("failure", None), "j": ("failure", None), "n": ("failure", None),
     }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecheck import assert_same_rows, duck
 from zonewatch.plans import backlog_jobs, result_sql, report_jobs, window_jobs
@@ -52,7 +53,6 @@ def test_cumulative_stats_leave_nothing_cached(spark, sf001):
 
 def test_cumulative_totals_never_fall(spark, data_dir):
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
 
     w = Window.partitionBy("escenario").orderBy("sample_ts")
     stats = backlog_jobs.cumulative_stats(spark, data_dir).select(
@@ -61,22 +61,16 @@ def test_cumulative_totals_never_fall(spark, data_dir):
 
 
 def test_consumer_lag_is_never_negative(spark, data_dir):
-    from pyspark.sql import functions as F
-
     assert backlog_jobs.consumer_lag(spark, data_dir).filter(F.col("lag") < 0).count() == 0
 
 
 def test_each_event_falls_in_two_sliding_windows(spark, data_dir):
-    from pyspark.sql import functions as F
-
     windows = window_jobs.window_metrics_batch(spark, data_dir)
     usable = spark.read.parquet(f"{data_dir}/metric_events.parquet").filter(F.col("ts") > 0).count()
     assert windows.agg(F.sum("total_events")).first()[0] == 2 * usable
 
 
 def test_late_events_trail_by_more_than_the_delay(spark, data_dir):
-    from pyspark.sql import functions as F
-
     late = window_jobs.late_events(spark, data_dir)
     gap = (F.unix_micros("max_seen") - F.unix_micros("event_time")) / F.lit(1e6)
     assert late.filter((F.col("lag_s") <= 120.0) | (F.abs(F.col("lag_s") - gap) > 1e-6)).count() == 0
@@ -85,8 +79,6 @@ def test_late_events_trail_by_more_than_the_delay(spark, data_dir):
 def test_iso_instant_shapes(spark):
     import datetime as dt
 
-    from pyspark.sql import functions as F
-
     from zonewatch.functions.timefmt import parse_iso_instant
 
     cases = {
@@ -99,3 +91,15 @@ def test_iso_instant_shapes(spark):
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: r.t for r in df.select("s", parse_iso_instant(F.col("s")).alias("t")).collect()}
     assert got == cases
+
+
+def test_dashboard_panels_over_a_range_of_time(spark):
+    from zonewatch.operators.windows import dashboard_panels
+
+    schema = ("escenario string, window_end timestamp, throughput_per_min double, latency_p50_ms double, latency_p95_ms double, "
+              "hit_rate double, retry_rate double, ok_events long, retry_events long, dlq_count long")
+    ends = ["2026-03-02 10:00:00", "2026-03-02 10:04:30", "2026-03-02 10:05:00", "2026-03-02 10:30:00"]
+    docs = spark.createDataFrame([("run", None, float(i), 1.0, 2.0, 0.5, 0.0, i, 0, 0) for i in range(4)], schema)
+    at = F.array(*[F.lit(e) for e in ends])[F.col("ok_events").cast("int")].cast("timestamp")
+    found = dashboard_panels(docs.withColumn("window_end", at), since=ends[1], until=ends[2])
+    assert sorted((r.windows, r.ok_max) for r in found.collect()) == [(1, 1), (1, 2)]

@@ -134,8 +134,16 @@ def freshness(docs: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_panels(docs: DataFrame, width_s: int = 300) -> DataFrame:
-    """Stored windows re-aggregated into epoch-aligned buckets of ``window_end``."""
+def dashboard_panels(docs: DataFrame, width_s: int = 300, since: str | None = None, until: str | None = None) -> DataFrame:
+    """Stored windows re-aggregated into epoch-aligned buckets of ``window_end``.
+
+    ``since`` and ``until`` (UTC timestamps, both inclusive) keep the windows
+    that end in that range.
+    """
+    if since is not None:
+        docs = docs.filter(F.col("window_end") >= F.lit(since).cast("timestamp"))
+    if until is not None:
+        docs = docs.filter(F.col("window_end") <= F.lit(until).cast("timestamp"))
     return docs.groupBy("escenario", epoch_bucket_start(F.col("window_end"), width_s).alias("bucket_start")).agg(
         F.count(F.lit(1)).alias("windows"),
         F.max("throughput_per_min").alias("throughput_max"),

@@ -76,10 +76,11 @@ def freshness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.freshness_summary(W.freshness(read_table(spark, data_dir, "window_docs")))
 
 
-def dashboard_panels(spark: SparkSession, data_dir: str, width_s: int = 300) -> DataFrame:
-    """Dashboard series: stored windows in five-minute buckets of window end."""
+def dashboard_panels(spark: SparkSession, data_dir: str, width_s: int = 300, since: str | None = None,
+                     until: str | None = None) -> DataFrame:
+    """Dashboard series: stored windows in five-minute buckets of window end, over all time or a range of it."""
     use_utc(spark)
-    return W.dashboard_panels(read_table(spark, data_dir, "window_docs"), width_s)
+    return W.dashboard_panels(read_table(spark, data_dir, "window_docs"), width_s, since, until)
 
 
 def decode_metric_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -63,7 +63,8 @@ def _with_stored_period(attempts: DataFrame, store_dir: str, batch_id: int, ttl:
     only periods that can cover these attempts are read, so the read stays
     bounded however long the stream runs.
     """
-    first, last = attempts.agg(F.min("ts"), F.max("ts")).first()
+    finite = F.when(F.abs("ts") < F.lit(float("inf")), F.col("ts"))
+    first, last = attempts.agg(F.min(finite), F.max(finite)).first()
     store = attempts.sparkSession.read.schema(STORE_SCHEMA).parquet(store_dir).filter(F.col("batch_id") < F.lit(batch_id))
     if first is not None:
         store = store.filter(F.col("period").between(int(first // ttl) - 1, int(last // ttl)))
