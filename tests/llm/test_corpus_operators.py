@@ -125,6 +125,27 @@ def test_packs_leave_little_room():
     assert tokens / 4096 <= last + 5 and tokens / 4096 > 0.97 * last
 
 
+@pytest.mark.parametrize(("histogram", "sequences"), [
+    ({100: 1000}, 25),
+    ({1: 100_000}, 25),
+    ({4000: 10, 90: 10, 7: 100_000}, 181),
+    ({2000: 3, 1000: 1, 30: 50_000}, 370),
+])
+def test_many_pieces_of_one_length_share_sequences(histogram, sequences):
+    filled = defaultdict(int)
+    plan = sorted(packing.plan_packs(histogram, 4096))
+    for (length, rank, first, offset), after in zip(plan, [*plan[1:], (0, 0, 0, 0)]):
+        end = after[1] if after[0] == length else histogram[length]
+        for sequence in range(first, first + end - rank):
+            filled[sequence, offset] = length
+    assert sorted(filled.values()) == sorted(length for length, n in histogram.items() for _ in range(n))
+    ends = defaultdict(int)
+    for (sequence, offset), length in sorted(filled.items()):
+        assert offset == ends[sequence]
+        ends[sequence] += length
+    assert max(ends.values()) <= 4096 and len(ends) == sequences
+
+
 def brute_force_repeats(texts: list) -> dict[int, tuple[int, int, str]]:
     seen, out = set(), {}
     for i, text, *_ in sorted(texts, key=lambda r: r[0]):

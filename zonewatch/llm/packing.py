@@ -112,8 +112,9 @@ def plan_packs(histogram: dict[int, int], sequence_length: int) -> list[tuple[in
                     packs[room].append((first + left, n - left))
                     n = left
             else:
-                room, first, n = sequence_length, opened, left
-                opened += left
+                # No more than the pieces left can fill; the loop stacks the others on the first layer.
+                room, first, n = sequence_length, opened, -(-left // (sequence_length // length))
+                opened += n
             placed.append((length, rank, first, sequence_length - room))
             put(room - length, first, n)
             rank += n
