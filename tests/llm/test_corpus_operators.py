@@ -315,6 +315,14 @@ def test_disguised_insults_score_as_toxic(spark, insults):
     assert (clean < toxicity.THRESHOLD).all()
 
 
+def test_insults_set_apart_beside_other_words(insults):
+    # Made-up disguises: the blanks leave open where a word begins.
+    texts = ["people are a b l o r p i g", "I b l o r p i g", "y o u b l o r p i g", "h o m e b.l.0.r.p.i.g", "b l o r p i g a b l o r p i g"]
+    assert (insults.scores(texts) >= toxicity.THRESHOLD).all()
+    assert (insults.scores(["a h o m e", "w a l k h o m e", "a g r e e n h i l l s"]) < toxicity.THRESHOLD).all()
+    assert insults.restorer("such a b l o r p i g") == "such ablorpig a blorpig"
+
+
 def test_toxicity_without_labels(spark, docs, nothing):
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
     model = toxicity.train_toxicity_model(nothing, labels)

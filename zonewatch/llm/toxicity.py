@@ -4,13 +4,15 @@ Writers hide insults behind digits and signs (``1d10t``), blanks and dots
 (``s t u p i d``) and stretched letters (``moooron``).  Each such token is read
 as the output of a noisy channel: a Viterbi search goes through the letters
 that every character may stand for and finds the likeliest word under a
-character model counted over the whole corpus.  The restored text is then
-scored by a sparse logistic regression on words and word beginnings.
+character model counted over the whole corpus.  Characters set apart may hold
+several words (``a s t u p i d``); these are told apart by how often the corpus
+has each word.  The restored text is then scored by a sparse logistic regression on words and word beginnings.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -42,11 +44,20 @@ BREAKS = " .-_*"
 #: Cost, in nats, of a disguised letter, of a left-out repetition and of a left-out sign.
 SWAPPED, STRETCHED, LEFT_OUT = 0.5, 4.0, 9.0
 
+#: Words whose frequency is known, the most frequent of the corpus, and their most letters.
+KNOWN_WORDS, LONGEST_WORD = 100_000, 24
+#: Cost, in nats, of each letter of a word that is not among them.
+UNKNOWN_LETTER = 2.5
+#: Different words that a task counts before it hands them on.
+WORDS_PER_BATCH = 200_000
+
 #: Symbols of the character model: 0 is the edge of a word, 1 to 26 are a to z, 27 is any other letter.
 SYMBOLS = 28
 _SYMBOL = bytes(27 if b >= 128 else (b | 32) - 96 if chr(b).isalpha() else 0 for b in range(256))
 #: Lower-case bytes of words; 0 between words.
 _WORD_BYTE = bytes(b if b >= 128 else b | 32 if chr(b).isalpha() else 0 for b in range(256))
+#: The same with blanks between words.
+_WORD_TEXT = _WORD_BYTE.replace(b"\0", b" ")
 _SIGN = np.array([chr(b) in READINGS for b in range(256)])
 _BREAK = np.array([chr(b) in BREAKS for b in range(256)])
 
@@ -54,6 +65,7 @@ _BREAK = np.array([chr(b) in BREAKS for b in range(256)])
 _TOKEN = re.compile(
     r"(?<!\w)(?:[A-Za-z0-9@$!][ .\-_*]){3,}[A-Za-z0-9@$!](?!\w)|[A-Za-z0-9@$|+*!]*[A-Za-z][A-Za-z0-9@$|+*!]*"
 )
+_SET_APART = re.compile(r"(?:.[ .\-_*]){3,}.")
 _DISGUISED = re.compile(r"[0-9@$|+*]|![A-Za-z]|([A-Za-z])\1\1|^.[ .\-_*].[ .\-_*]", re.IGNORECASE)
 
 #: Word beginnings of these lengths are features; the longest also holds whole shorter words.
@@ -120,11 +132,39 @@ def character_costs(docs: DataFrame) -> np.ndarray:
     return -np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
+def word_costs(docs: DataFrame) -> dict[str, float]:
+    """Cost in nats of each of the most frequent words of a to z in ``docs``; that of a word seen once under ""."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[bytes] = Counter()
+
+        def flush() -> pa.RecordBatch:
+            held = [w for w in seen if w.isascii() and len(w) <= LONGEST_WORD]
+            return pa.RecordBatch.from_pydict({
+                "word": pa.array([w.decode() for w in held], pa.string()), "n": pa.array([seen[w] for w in held], pa.int64()),
+            })
+
+        for batch in batches:
+            for texts in in_slices(batch.column(0)):
+                seen.update(Characters(texts).raw.translate(_WORD_TEXT).split())
+                if len(seen) > WORDS_PER_BATCH:
+                    yield flush()
+                    seen.clear()
+        yield flush()
+
+    totals = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    # A bounded number of words reaches the driver.
+    often = totals.orderBy(F.col("n").desc(), "word").limit(KNOWN_WORDS).toArrow()
+    n = often["n"].to_numpy()
+    costs = np.log(max(1, n.sum())) - np.log(n)
+    return {"": float(np.log(max(1, n.sum()))), **dict(zip(often["word"].to_pylist(), costs.tolist()))}
+
+
 @dataclass
 class Restorer:
     """Finds the word behind a disguised token."""
 
     costs: np.ndarray
+    words: dict[str, float]
     known: dict[str, str] = field(default_factory=dict)
 
     @cached_property
@@ -154,8 +194,27 @@ class Restorer:
             paths, before = reached or paths, char
         return min((cost + table[a][b][0], out) for (a, b), (cost, out) in paths.items())[1]
 
+    def split(self, letters: str) -> str:
+        """``letters`` with blanks between the likeliest words."""
+        best = [(0.0, 0)]
+        for end in range(1, len(letters) + 1):
+            best.append(min(
+                (best[start][0] + self.words.get(letters[start:end], self.words[""] + UNKNOWN_LETTER * (end - start)), start)
+                for start in range(max(0, end - LONGEST_WORD), end)
+            ))
+        found, end = [], len(letters)
+        while end:
+            start = best[end][1]
+            found.append(letters[start:end])
+            end = start
+        return " ".join(reversed(found))
+
     def __call__(self, text: str) -> str:
-        """``text`` with its disguised tokens restored."""
+        """``text`` with its disguised tokens restored.
+
+        Characters set apart are given as one word and as the likeliest words,
+        where these differ: a rare word may look like several frequent ones.
+        """
         def restored(match: re.Match) -> str:
             token = match[0]
             if not _DISGUISED.search(token):
@@ -163,7 +222,10 @@ class Restorer:
             if token not in self.known:
                 if len(self.known) > 100_000:
                     self.known.clear()
-                self.known[token] = self.word(token)
+                readings = [self.word(token)]
+                if _SET_APART.fullmatch(token):
+                    readings.append(self.split(self.word(" ".join(token[::2]))))
+                self.known[token] = " ".join(dict.fromkeys(readings))
             return self.known[token]
 
         return _TOKEN.sub(restored, text)
@@ -222,12 +284,12 @@ def deviance(keys: np.ndarray, column: np.ndarray, times: np.ndarray, toxic: np.
 def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the texts of ``docs`` and from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    Characters are counted over all of ``docs``.  At most about ``SAMPLE_TOXIC``
+    Characters and words are counted over all of ``docs``.  At most about ``SAMPLE_TOXIC``
     and ``SAMPLE_CLEAN`` labelled documents, chosen by a hash of their id, fit
     the classifier.  Labels that are null or have no document are left out; with
     labels of one kind only, every score is that kind's.
     """
-    model = ToxicityModel(Restorer(character_costs(docs)), np.zeros(0, np.uint64), np.zeros(0), 0.0)
+    model = ToxicityModel(Restorer(character_costs(docs), word_costs(docs)), np.zeros(0, np.uint64), np.zeros(0), 0.0)
     usable = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     count = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     million = 1_000_000
