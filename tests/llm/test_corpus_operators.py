@@ -223,6 +223,15 @@ def test_mixed_documents_hold_the_words_taken(docs):
     assert mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == taken
 
 
+def test_rows_without_or_with_a_shared_id_are_mixed_one_by_one(spark):
+    texts = ["", None, *[f"text{i} " + "word " * (3 * i) for i in range(1, 30)]]
+    rows = [(None if i % 3 else 7, t, "ab"[i % 2], "x", "y", "z") for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, DOCS)
+    taken = mixing.mix_sources(table).agg(F.sum("taken")).first()[0]
+    mixed = mixing.mixed_documents(table)
+    assert taken > 0 and mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == taken
+
+
 def shingles(text: str | None) -> set:
     own = (text or "").encode().lower().split()
     return {tuple(own[i:i + 5]) for i in range(len(own) - 4)} or ({tuple(own)} if own else set())

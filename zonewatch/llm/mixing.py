@@ -69,22 +69,25 @@ def source_targets(
 
 
 def mix_sources(
-    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0
+    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
-    Takes ``doc_id``, ``text`` and ``source``; other columns are left out.
-    Returns one row per input row: ``doc_id``, ``source``, ``size`` (words),
-    ``source_size``, ``target`` (of its source), ``epochs`` (whole passes) and
-    ``taken`` (words taken, repeats counted).  Null and empty texts have size 0
-    and give nothing; null sources form one source; rows that are equal share
-    one key and are taken one after the other.  Results depend on the rows and
-    ``seed`` only.
+    Takes ``doc_id``, ``text`` and ``source``; of the other columns only those
+    that ``keep`` names are handed on.  Returns one row per input row:
+    ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (of
+    its source), ``epochs`` (whole passes) and ``taken`` (words taken, repeats
+    counted).  Null and empty texts have size 0 and give nothing; null sources
+    form one source; rows without an id are drawn by their text; rows that are
+    equal share one key and are taken one after the other.  Results depend on
+    the rows and ``seed`` only.
     """
+    by_text = F.when(F.col("doc_id").isNull(), F.col("text"))
     sizes = materialize(
         docs.select(
-            "doc_id", "source", word_count(F.col("text")).alias("size"),
-            F.pow(unit_hash("doc_id", seed=seed), 1 / prose_quality(F.col("text"))).alias("_key"),
+            *keep, "doc_id", "source", word_count(F.col("text")).alias("size"),
+            F.pow(unit_hash("doc_id", by_text, seed=seed), 1 / prose_quality(F.col("text"))).alias("_key"),
         ),
         "mixing",
     )
@@ -95,18 +98,18 @@ def mix_sources(
         F.coalesce(F.floor(F.col("target") / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0)).alias("epochs"),
     )
     placed = sizes.join(numbered, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "source", "size", "source_size", "target", "_rows", "epochs",
+        *keep, "doc_id", "source", "size", "source_size", "target", "_rows", "epochs",
         F.col("source").isNull().alias("_no_source"), F.coalesce("source", F.lit("")).alias("_group"),
         (F.lit(1.0) - F.col("_key")).alias("_place"),
     )
     summed = with_running_sum(
-        placed, ["_no_source", "_group"], "_place", ["doc_id", "size"], F.col("size"),
+        placed, ["_no_source", "_group"], "_place", ["doc_id", "size", *keep], F.col("size"),
         F.ceil(F.col("_rows") / ROWS_PER_SLICE), "_before",
     )
     left = F.round(F.col("target")).cast("long") - F.col("epochs") * F.col("source_size")
     sampled = F.greatest(F.least(left - F.col("_before"), F.col("size")), F.lit(0))
     return summed.select(
-        "doc_id", "source", "size", "source_size", "target", "epochs",
+        *keep, "doc_id", "source", "size", "source_size", "target", "epochs",
         (F.col("epochs") * F.col("size") + sampled).alias("taken"),
     )
 
@@ -115,13 +118,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus itself: the rows of ``docs``, repeated as the mix takes them.
 
     A document taken twice stands there twice; one taken in part has only its
-    first words, joined by single spaces.  ``docs`` keeps its columns.  Rows
-    that share a ``doc_id`` are taken as often as the first of them.
+    first words, joined by single spaces.  ``docs`` keeps its columns.  Every
+    row has its own place in the mix, also where ids are null or shared.
     """
-    plan = mix_sources(docs, **options).groupBy("doc_id").agg(
-        F.min(F.struct("size", "taken")).alias("_plan")
-    ).select(F.col("doc_id").alias("_id"), "_plan")
-    size, taken = F.col("_plan.size"), F.col("_plan.taken")
+    # Written once, so that a row has one number wherever it is read.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "mixing-rows")
+    plan = mix_sources(rows, **options, keep=("_row",)).select("_row", "size", "taken")
+    plan = plan.withColumnsRenamed({"size": "_size", "taken": "_taken"})
+    size, taken = F.col("_size"), F.col("_taken")
     whole = F.when(size > 0, F.floor(taken / size)).otherwise(0)
     part = F.when(size > 0, taken % size).otherwise(0)
     copies = F.concat(
@@ -133,7 +137,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("_words").cast("int")), " "),
     ).otherwise(F.col("text"))
     return (
-        docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")))
+        rows.join(plan, "_row")
         .withColumn("_words", F.explode(copies))
         .withColumn("text", text)
         .select(*docs.columns)
