@@ -10,6 +10,7 @@ import io
 import itertools
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -332,6 +333,30 @@ def test_insults_set_apart_beside_other_words(insults):
     assert insults.restorer("such a b l o r p i g") == "such ablorpig a blorpig"
 
 
+def test_doubled_letters_do_not_hide_an_insult(insults):
+    doubled = ["you are a blorpiig", "what a bloorpig you are", "BBLORPIG !"]
+    assert (insults.scores(doubled) >= toxicity.THRESHOLD).all()
+
+
+def test_long_tokens_are_scored_in_linear_time(insults):
+    rng = random.Random(6)
+    signs = "abcdefghijklmnopqrstuvwxyz0123456789+"
+    long = ["7" * 400_000, "".join(rng.choices("0123456789", k=400_000)), "".join(rng.choices(signs, k=50_000)), "a b " * 10_000]
+    started = time.monotonic()
+    assert (insults.scores(long) < toxicity.THRESHOLD).all()
+    assert insults.scores([long[0] + " blorpig " + long[2]])[0] >= toxicity.THRESHOLD
+    assert time.monotonic() - started < 60
+
+
+def test_toxicity_of_held_out_documents(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
+    found = toxicity.toxic_documents(spark, data_dir).where("held_out").join(labels, "doc_id")
+    caught = {r["toxic"]: r["caught"] for r in found.groupBy("toxic").agg(F.avg("predicted").alias("caught")).collect()}
+    assert caught[1] > 0.85
+    assert caught[0] < 0.01
+
+
 def test_toxicity_without_labels(spark, docs, nothing):
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
     model = toxicity.train_toxicity_model(nothing, labels)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatch.llm.common import read_table
+from zonewatch.llm.common import held_out, read_table
 from zonewatch.llm.linear import SparseRows, fit_calibrated, softmax
 
 FEATURES = 1 << 14
@@ -172,11 +172,6 @@ def predict_language(text: Column, model: LanguageModel, spark: SparkSession) ->
     return F.when(letters, found).otherwise(F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score")))
 
 
-def held_out(doc_id: Column) -> Column:
-    """True for the third of all documents that no model learns from."""
-    return F.crc32(doc_id.cast("string")) % 3 == 1
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned from two thirds of them."""
     docs = read_table(spark, data_dir, "documents")

@@ -18,13 +18,11 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatch.llm.common import read_table
-from zonewatch.llm.language import held_out, in_slices
+from zonewatch.llm.common import held_out, read_table
 from zonewatch.llm.linear import SparseRows, fit_calibrated
 
 #: Score from which a document counts as toxic.
@@ -62,14 +60,31 @@ _SIGN = np.array([chr(b) in READINGS for b in range(256)])
 _BREAK = np.array([chr(b) in BREAKS for b in range(256)])
 
 #: A run of single characters set apart, or a token of letters, digits and signs.
-_TOKEN = re.compile(
-    r"(?<!\w)(?:[A-Za-z0-9@$!][ .\-_*]){3,}[A-Za-z0-9@$!](?!\w)|[A-Za-z0-9@$|+*!]*[A-Za-z][A-Za-z0-9@$|+*!]*"
-)
+_TOKEN = re.compile(r"(?<!\w)(?:[A-Za-z0-9@$!][ .\-_*]){3,}[A-Za-z0-9@$!](?!\w)|[A-Za-z0-9@$|+*!]+")
+_LETTER = re.compile("[A-Za-z]")
 _SET_APART = re.compile(r"(?:.[ .\-_*]){3,}.")
 _DISGUISED = re.compile(r"[0-9@$|+*]|![A-Za-z]|([A-Za-z])\1\1|^.[ .\-_*].[ .\-_*]", re.IGNORECASE)
 
 #: Word beginnings of these lengths are features; the longest also holds whole shorter words.
 BEGINNINGS = (4, 6, 8)
+#: Bytes of a word among which repeated letters are looked for.
+_REPEATED_IN = 16
+
+#: Texts are handled together up to about so many characters, and disguised tokens kept with their readings.
+TOGETHER, KEPT = 1 << 18, 20_000
+
+
+def in_parts(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts, a few at a time."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1] or "")
+        if size >= TOGETHER:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 class Characters:
@@ -97,19 +112,38 @@ class Characters:
         return np.unique(self.text_of(np.flatnonzero(found)))
 
     def beginnings(self) -> tuple[np.ndarray, np.ndarray]:
-        """Features of all words of three bytes or more: (text, key), one row per length in ``BEGINNINGS``."""
-        data = np.frombuffer(self.raw.translate(_WORD_BYTE) + bytes(8), np.uint8)
+        """Features of all words of three bytes or more: (text, key), one row per length in ``BEGINNINGS``.
+
+        A word with repeated letters counts a second time with each once, so
+        that a doubled letter does not hide it.
+        """
+        data = np.frombuffer(self.raw.translate(_WORD_BYTE) + bytes(_REPEATED_IN), np.uint8)
         inside = data > 0
         start = np.flatnonzero(inside[2:-6] & inside[1:-7] & inside[:-8] & ~np.r_[False, inside[:-9]])
-        value, alive, keys = np.zeros(len(start), np.uint64), np.ones(len(start), bool), []
-        for k in range(max(BEGINNINGS)):
-            byte = data[start + k]
-            alive &= byte > 0
-            value |= np.where(alive, byte, 0).astype(np.uint64) << np.uint64(8 * k)
-            if k + 1 in BEGINNINGS:
-                # The last byte tells a beginning from a whole word.
-                keys.append(value | np.uint64(255 << 56) if k < 7 else value)
-        return self.text_of(start), np.stack(keys)
+        text, keys = self.text_of(start), _keys(data[start + k] for k in range(max(BEGINNINGS)))
+        repeats = np.r_[0, np.cumsum(inside[1:] & (data[1:] == data[:-1]))]
+        # The end of a word is the next byte outside one.
+        outside = np.flatnonzero(~inside)
+        end = outside[np.searchsorted(outside, start)]
+        again = repeats[np.minimum(end, start + _REPEATED_IN) - 1] > repeats[start]
+        letters = data[start[again][:, None] + np.arange(_REPEATED_IN)]
+        letters *= np.logical_and.accumulate(letters > 0, axis=1)
+        letters[:, 1:][letters[:, 1:] == letters[:, :-1]] = 0
+        letters = np.take_along_axis(letters, np.argsort(letters == 0, axis=1, kind="stable"), axis=1)
+        once = _keys(letters[:, k] for k in range(max(BEGINNINGS)))
+        return np.concatenate([text, text[again]]), np.concatenate([keys, once], axis=1)
+
+
+def _keys(letters: Iterator[np.ndarray]) -> np.ndarray:
+    """Features of words, given their first bytes: one row per length in ``BEGINNINGS``."""
+    value, alive, keys = np.uint64(0), True, []
+    for k, byte in enumerate(letters):
+        alive = alive & (byte > 0)
+        value = value | np.where(alive, byte, 0).astype(np.uint64) << np.uint64(8 * k)
+        if k + 1 in BEGINNINGS:
+            # The last byte tells a beginning from a whole word.
+            keys.append(value | np.uint64(255 << 56) if k < 7 else value)
+    return np.stack(keys)
 
 
 def character_costs(docs: DataFrame) -> np.ndarray:
@@ -117,7 +151,7 @@ def character_costs(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(SYMBOLS ** 3, np.int64)
         for batch in batches:
-            for texts in in_slices(batch.column(0)):
+            for texts in in_parts(batch.column(0)):
                 codes = np.frombuffer(Characters(texts).raw.translate(_SYMBOL), np.uint8).astype(np.int32)
                 seen += np.bincount((codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:], minlength=SYMBOLS ** 3)
         held = np.flatnonzero(seen)
@@ -144,7 +178,7 @@ def word_costs(docs: DataFrame) -> dict[str, float]:
             })
 
         for batch in batches:
-            for texts in in_slices(batch.column(0)):
+            for texts in in_parts(batch.column(0)):
                 seen.update(Characters(texts).raw.translate(_WORD_TEXT).split())
                 if len(seen) > WORDS_PER_BATCH:
                     yield flush()
@@ -173,18 +207,19 @@ class Restorer:
 
     def word(self, token: str) -> str:
         """The likeliest letters behind ``token``."""
-        table, paths, before = self.table, {(0, 0): (0.0, "")}, ""
+        # A path is its last letter and the path before, so that a step costs the same in long tokens.
+        table, paths, before = self.table, {(0, 0): (0.0, None)}, ""
         for char in token.lower():
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
+            reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
 
-            def reach(state: tuple[int, int], cost: float, out: str) -> None:
+            def reach(state: tuple[int, int], cost: float, out: tuple | None) -> None:
                 if state not in reached or cost < reached[state][0]:
                     reached[state] = (cost, out)
 
             for (a, b), (cost, out) in paths.items():
                 for letter in READINGS.get(char, char if "a" <= char <= "z" else ""):
                     symbol = ord(letter) - 96
-                    reach((b, symbol), cost + table[a][b][symbol] + (letter != char) * SWAPPED, out + letter)
+                    reach((b, symbol), cost + table[a][b][symbol] + (letter != char) * SWAPPED, (letter, out))
                 if char in BREAKS:
                     reach((a, b), cost, out)
                 elif char == before:
@@ -192,7 +227,12 @@ class Restorer:
                 elif char in READINGS:
                     reach((a, b), cost + LEFT_OUT, out)
             paths, before = reached or paths, char
-        return min((cost + table[a][b][0], out) for (a, b), (cost, out) in paths.items())[1]
+        _, path = min(((cost + table[a][b][0], out) for (a, b), (cost, out) in paths.items()), key=lambda found: found[0])
+        letters = []
+        while path:
+            letter, path = path
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def split(self, letters: str) -> str:
         """``letters`` with blanks between the likeliest words."""
@@ -217,10 +257,10 @@ class Restorer:
         """
         def restored(match: re.Match) -> str:
             token = match[0]
-            if not _DISGUISED.search(token):
+            if not _LETTER.search(token) or not _DISGUISED.search(token):
                 return token
             if token not in self.known:
-                if len(self.known) > 100_000:
+                if len(self.known) >= KEPT:
                     self.known.clear()
                 readings = [self.word(token)]
                 if _SET_APART.fullmatch(token):
@@ -301,7 +341,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic, done = batch.column(1), 0
-            for texts in in_slices(batch.column(0)):
+            for texts in in_parts(batch.column(0)):
                 text, keys = model.features(texts)
                 own = [np.unique(keys[:, text == i]).view(np.int64) for i in range(len(texts))]
                 yield pa.RecordBatch.from_arrays(
@@ -335,11 +375,10 @@ def toxicity_score(text: Column, model: ToxicityModel, spark: SparkSession) -> C
     """The probability (0 to 1) that each text is toxic; null texts score as empty ones."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [shared.value.scores(texts) for texts in in_slices(batch)]
-            yield pd.Series(np.concatenate([np.zeros(0), *parts]))
+            yield pa.array(np.concatenate([np.zeros(0), *[shared.value.scores(texts) for texts in in_parts(batch)]]))
 
     return score(text)
 
