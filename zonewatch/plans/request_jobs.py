@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonewatch.functions.numeric import shortest_decimal
+from zonewatch.operators import answers as AN
 from zonewatch.operators import requests as RQ
 from zonewatch.operators import retries as RT
 from zonewatch.operators import reuse as RU
@@ -157,3 +158,25 @@ def precompute_answers(spark: SparkSession, data_dir: str, output_dir: str | Non
     return spark.read.schema(T.StructType([
         T.StructField("result_key", T.StringType()), T.StructField("answer", T.StringType()),
         T.StructField("stored_at", T.TimestampType())])).parquet(out)
+
+
+def serve_from_store(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                     ttl: float = RU.TTL_S) -> DataFrame:
+    """Serve every run from a result store filled beforehand: stored answers while
+    they last, the backend's after that; new answers go back to the store.
+
+    An existing ``store_dir`` must hold what ``precompute_answers`` wrote; without
+    one the store is filled first.
+    """
+    use_utc(spark)
+    if store_dir is None:
+        store_dir = run_dir(spark, "result_store")
+        precompute_answers(spark, data_dir, store_dir)
+    keyed = RQ.with_result_key(_normalized(spark, data_dir))
+    answers = RQ.answer_parameter_sets(
+        RQ.distinct_parameter_sets(keyed), read_buildings(spark, data_dir), read_zones(spark, data_dir))
+    out = run_dir(spark, "served")
+    AN.serve(keyed, AN.read_store(spark, store_dir), AN.serialized_answers(answers), ttl).write.parquet(out)
+    served = spark.read.parquet(out)
+    AN.write_answers(served, store_dir)
+    return served
