@@ -90,6 +90,31 @@ def window_metrics_batch(events: DataFrame, width_s: int = WINDOW_S, slide_s: in
     return window_measures(agg, ["escenario"])
 
 
+def compare_windows(log: DataFrame, stored: DataFrame) -> DataFrame:
+    """Windows recomputed from the event log against the stored ones, per run and document.
+
+    ``status`` is ``missing`` (from the store), ``extra`` (only stored),
+    ``equal`` when all counts agree, a null only with a null, else ``different``.
+    """
+    keys = ["escenario", "doc_id"]
+    sides = [df.select(*keys, F.struct(*COUNT_COLUMNS).alias(name)) for df, name in ((log, "_log"), (stored, "_stored"))]
+    both = sides[0].join(sides[1], keys, "full")
+    logged, kept = F.col("_log.total_events"), F.col("_stored.total_events")
+    return both.select(
+        *keys, logged.alias("log_events"), kept.alias("stored_events"),
+        (F.coalesce(logged, F.lit(0)) - F.coalesce(kept, F.lit(0))).alias("lost_events"),
+        F.when(F.col("_stored").isNull(), "missing").when(F.col("_log").isNull(), "extra")
+        .when(F.col("_log") == F.col("_stored"), "equal").otherwise("different").alias("status"),
+    )
+
+
+def repaired_windows(log: DataFrame, stored: DataFrame, compared: DataFrame) -> DataFrame:
+    """The stored windows with those of the log in place of missing and different ones."""
+    keys = ["escenario", "doc_id"]
+    damaged = compared.where(F.col("status").isin("missing", "different")).select(*keys)
+    return stored.join(damaged, keys, "left_anti").unionByName(log.join(damaged, keys, "left_semi").select(*stored.columns))
+
+
 def latest_windows(docs: DataFrame, extra_order: list[str] | None = None) -> DataFrame:
     """One row per ``doc_id``: the row with the latest parsed ``ingested_at``.
 

@@ -15,7 +15,7 @@ from zonewatch.operators import wire
 from zonewatch.session import run_dir, use_utc
 from zonewatch.sources.sinks import keyed_json, write_report_csv
 from zonewatch.sources.tables import METRIC_EVENTS_SCHEMA, read_table
-from zonewatch.streaming import metric_stream, window_store
+from zonewatch.streaming import event_log, metric_stream, window_store
 from zonewatch.streaming.sources import stream_table
 
 DECODED_SCHEMA = T.StructType([
@@ -123,6 +123,32 @@ def event_log_ingest(spark: SparkSession, data_dir: str, now: str = DEFAULT_INGE
     return stamped
 
 
+def event_log_replay(spark: SparkSession, data_dir: str, log_dir: str | None = None, run: str | None = None) -> DataFrame:
+    """Read the stored event log back and replay each distinct event once, in event-time
+    order within its run; one run can be replayed alone.
+
+    Without ``log_dir`` the event table is ingested first.
+    """
+    use_utc(spark)
+    if log_dir is None:
+        log_dir = f"{run_dir(spark, 'event_log')}/log"
+        event_log_ingest(spark, data_dir, log_dir=log_dir)
+    return event_log.replay(event_log.read_event_log(spark, log_dir, run))
+
+
+def repair_windows(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Compare every stored window with the one recomputed from the event log, and write a
+    table in which recomputed rows replace missing and different ones."""
+    use_utc(spark)
+    log = W.window_metrics_batch(read_table(spark, data_dir, "metric_events")).persist()
+    stored = read_table(spark, data_dir, "window_docs")
+    compared = W.compare_windows(log, stored).checkpoint()
+    repaired = W.repaired_windows(log.withColumn("ingested_at", utc_iso_text(F.current_timestamp())), stored, compared)
+    repaired.write.parquet(table_dir or run_dir(spark, "repaired_windows"))
+    log.unpersist()
+    return compared
+
+
 def window_metrics_stream(spark: SparkSession, data_dir: str, table_dir: str | None = None,
                           checkpoint_dir: str | None = None, clock: str | None = DEFAULT_INGEST_CLOCK) -> DataFrame:
     """The stream job over the metrics topic: decode, two-minute watermark,
