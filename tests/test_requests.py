@@ -145,9 +145,10 @@ def test_pointer_doubling_matches_sql_on_tables(spark, data_dir, frontier_rounds
 def test_shortest_decimal_text(spark):
     from zonewatch.functions.numeric import shortest_decimal
 
-    values = [0.0, 0.45, 1.2, 0.3, 0.1 + 0.2, 3.0, 1e-20, None, 123456.789]
+    values = [0.0, 0.45, 1.2, 0.3, 0.1 + 0.2, 3.0, 1e-20, None, 123456.789, 1.2345678901234567e-4, -2.5e-30]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r.t for r in df.select(shortest_decimal(F.col("v")).alias("t")).collect()]
     assert got[:6] == ["0.0", "0.45", "1.2", "0.3", "0.30000000000000004", "3.0"]
-    assert got[6] is not None and float(got[6]) == 1e-20
+    assert got[6] == "0.00000000000000000001"
+    assert got[9:] == ["0.00012345678901234567", "-0.0000000000000000000000000000025"]
     assert got[7] is None and got[8] == "123456.789"

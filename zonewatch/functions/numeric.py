@@ -29,10 +29,13 @@ def shortest_decimal(c: Column) -> Column:
 
     Always keeps a fractional digit: 0.0, 0.45, 1.2, 3.0.  Null stays null.
     Tries 1 to 17 fractional digits and keeps the first that round-trips; a
-    value too small for that (below about 1e-17) keeps Spark's own text.
+    smaller value gets the digits of Spark's own text behind its zeros.
     """
     candidates = []
     for digits in range(1, 18):
         text = F.format_string(f"%.{digits}f", c)
         candidates.append(F.when(text.try_cast("double") == c, text))
-    return F.coalesce(*candidates, c.cast("string"))
+    parts = F.split(F.abs(c).cast("string"), "E")
+    zeros = F.repeat(F.lit("0"), -parts[1].cast("int") - 1)
+    digits = F.regexp_replace(F.replace(parts[0], F.lit("."), F.lit("")), "0+$", "")
+    return F.coalesce(*candidates, F.concat(F.when(c < 0, "-").otherwise(""), F.lit("0."), zeros, digits))

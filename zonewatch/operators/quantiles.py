@@ -8,12 +8,13 @@ range) where a coarse range spans a factor of 2^(1/256) of magnitude.  The
 coarse counts locate the range holding each wanted rank; only that range's
 distinct values are then ordered to read the exact value.
 
-Two definitions are offered:
+Three definitions are offered:
 
 * ``linear``   -- position ``p * (n - 1)`` from 0, interpolating between the
   two neighbouring values (NumPy's default, DuckDB's ``quantile_cont``).
 * ``position`` -- the value at 0-based position ``floor(n * p)`` of the sorted
   values (no interpolation).
+* ``rank``     -- the value at 1-based rank ``ceil(n * p)`` of the sorted values.
 """
 
 from __future__ import annotations
@@ -80,6 +81,10 @@ def exact_percentiles(
         elif method == "position":
             r = F.least(F.floor(F.col("_n").cast("double") * F.lit(float(p))).cast("long") + 1, F.col("_n"))
             wanted.append(F.struct(F.lit(name).alias("q"), F.lit(0).alias("side"), r.alias("r"), F.lit(0.0).alias("f")))
+        elif method == "rank":
+            # Over whole millionths, so that a whole rank is not rounded up.
+            r = F.greatest(F.ceil(F.col("_n") * F.lit(round(p * 1_000_000)) / F.lit(1_000_000)).cast("long"), F.lit(1))
+            wanted.append(F.struct(F.lit(name).alias("q"), F.lit(0).alias("side"), r.alias("r"), F.lit(0.0).alias("f")))
         else:
             raise ValueError(f"unknown percentile method {method!r}")
 

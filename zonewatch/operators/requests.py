@@ -72,6 +72,18 @@ def request_errors(normalized: DataFrame) -> DataFrame:
     )
 
 
+def backend_errors(attempts: DataFrame) -> DataFrame:
+    """Per run and backend error (status code and name of ``last_error``): the attempts that
+    followed it, their requests, how many succeeded, and when the first and last took place."""
+    error = F.col("last_error")
+    return attempts.where(error.isNotNull()).groupBy(
+        "escenario", error["status_code"].alias("status_code"), error["error"].alias("error")
+    ).agg(
+        F.count(F.lit(1)).alias("failures"), F.count_distinct("id").alias("requests"),
+        F.count_if("backend_ok").alias("next_ok"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    )
+
+
 def with_result_key(normalized: DataFrame, legacy: bool = False) -> DataFrame:
     """Add ``result_key`` (normalized, or the legacy raw form with ``legacy``)."""
     build = RQ.legacy_result_key if legacy else RQ.normalized_result_key

@@ -260,3 +260,21 @@ def retry_funnel(lifecycle: DataFrame) -> DataFrame:
     return lifecycle.groupBy("escenario", F.col("events").alias("events_per_request"), fate.alias("fate")).agg(
         F.count(F.lit(1)).cast("long").alias("requests")
     )
+
+
+def time_to_answer(events: DataFrame) -> DataFrame:
+    """Per run: requests, those answered and retried, and percentiles of the seconds from
+    creation to the first successful event (null when nothing was answered).
+
+    A request is one id and creation time; an id created again is a new request.
+    """
+    created = F.col("created_at")
+    ok = is_ok(F.col("outcome")) & (F.col("ts") != 0)
+    requests = events.where((F.col("id") != "") & (created != 0)).groupBy("escenario", "id", "created_at").agg(
+        (F.min(F.when(ok, F.col("ts"))) - created).alias("wait"), F.max(is_outcome(F.col("outcome"), "retry")).alias("retried"))
+    waits = exact_percentiles(requests, ["escenario"], "wait", {"p50_s": 0.5, "p95_s": 0.95})
+    return requests.groupBy("escenario").agg(
+        F.count(F.lit(1)).alias("requests"), F.count("wait").alias("answered"), F.count_if("retried").alias("retried"),
+        F.max("wait").alias("max_s"),
+    ).join(waits.drop("n"), "escenario", "left").select(
+        "escenario", "requests", "answered", "retried", "p50_s", "p95_s", "max_s")

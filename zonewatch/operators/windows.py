@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from zonewatch.functions.numeric import ratio_or_zero, round_half_up
 from zonewatch.functions.timefmt import epoch_bucket_start, parse_iso_instant, seconds_between, utc_second_text
+from zonewatch.operators.quantiles import exact_percentiles
 from zonewatch.sources.tables import WINDOW_METRIC_COLUMNS
 
 WINDOW_S = 60
@@ -81,13 +82,21 @@ def sliding_windows_epoch(events: DataFrame, width_s: int = WINDOW_S, slide_s: i
     )
 
 
-def window_metrics_batch(events: DataFrame, width_s: int = WINDOW_S, slide_s: int = SLIDE_S) -> DataFrame:
-    """Per run and window: counts, throughput, latency percentiles, rates and doc id."""
+def window_metrics_batch(events: DataFrame, width_s: int = WINDOW_S, slide_s: int = SLIDE_S,
+                         exact: bool = False) -> DataFrame:
+    """Per run and window: counts, throughput, latency percentiles, rates and doc id.
+
+    Percentiles come from a sketch, or with ``exact`` are the values at rank ``ceil(n * p)``.
+    """
+    keys = ["escenario", "window_start", "window_end"]
     tagged = sliding_windows_epoch(events, width_s, slide_s)
-    agg = tagged.groupBy("escenario", "window_start", "window_end").agg(
-        *window_aggregates(F.col("outcome"), F.col("latencia_ms"))
-    )
-    return window_measures(agg, ["escenario"])
+    aggregates = window_aggregates(F.col("outcome"), F.col("latencia_ms"))
+    if not exact:
+        return window_measures(tagged.groupBy(*keys).agg(*aggregates), ["escenario"])
+    ok = tagged.where(F.col("outcome").isin("hit", "miss_ok"))
+    latency = exact_percentiles(ok, keys, "latencia_ms", {"_p50": 0.5, "_p95": 0.95}, method="rank")
+    agg = tagged.groupBy(*keys).agg(*aggregates[:-1]).join(latency, keys, "left")
+    return window_measures(agg.withColumn("_lat", F.array("_p50", "_p95")), ["escenario"])
 
 
 def compare_windows(log: DataFrame, stored: DataFrame) -> DataFrame:
@@ -115,8 +124,9 @@ def repaired_windows(log: DataFrame, stored: DataFrame, compared: DataFrame) ->
     return stored.join(damaged, keys, "left_anti").unionByName(log.join(damaged, keys, "left_semi").select(*stored.columns))
 
 
-def latest_windows(docs: DataFrame, extra_order: list[str] | None = None) -> DataFrame:
-    """One row per ``doc_id``: the row with the latest parsed ``ingested_at``.
+def latest_windows(docs: DataFrame, extra_order: list[str] | None = None, per_run: bool = False) -> DataFrame:
+    """One row per ``doc_id``, or with ``per_run`` per run and ``doc_id``: the row
+    with the latest parsed ``ingested_at``.
 
     Rows whose ``ingested_at`` does not parse lose to any row with a time;
     remaining ties go to the larger ``escenario``, then to the later of
@@ -126,7 +136,7 @@ def latest_windows(docs: DataFrame, extra_order: list[str] | None = None) -> Dat
     cols = [c for c in docs.columns if c not in (extra_order or [])]
     parsed = parse_iso_instant(F.col("ingested_at"))
     rank = F.struct(parsed.isNotNull(), parsed, F.col("escenario"), *[F.col(c) for c in (extra_order or [])])
-    return docs.groupBy("doc_id").agg(F.max_by(F.struct(*cols), rank).alias("_w")).select(
+    return docs.groupBy(*["escenario"] * per_run, "doc_id").agg(F.max_by(F.struct(*cols), rank).alias("_w")).select(
         *[F.col(f"_w.{c}").alias(c) for c in cols]
     )
 
@@ -159,6 +169,14 @@ def freshness(docs: DataFrame) -> DataFrame:
     )
 
 
+def recent_panels(docs: DataFrame, last_s: int = 1800, width_s: int = 60) -> DataFrame:
+    """The panels over the windows that end in the last ``last_s`` seconds of each run, both ends included."""
+    # One row per run: adaptive execution broadcasts the ends when they are few.
+    ends = docs.groupBy("escenario").agg(F.max("window_end").alias("_last"))
+    recent = docs.join(ends, "escenario").where(seconds_between(F.col("_last"), F.col("window_end")) <= F.lit(last_s))
+    return dashboard_panels(recent, width_s)
+
+
 def dashboard_panels(docs: DataFrame, width_s: int = 300, since: str | None = None, until: str | None = None) -> DataFrame:
     """Stored windows re-aggregated into epoch-aligned buckets of ``window_end``.
 

@@ -40,3 +40,13 @@ def cumulative_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run statistics over the events recorded up to each backlog sample time."""
     use_utc(spark)
     return cumulative_build(read_table(spark, data_dir, "offset_snapshots"), read_table(spark, data_dir, "metric_events"))
+
+
+def run_timeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Backlog and running statistics side by side at every sample; also written as one
+    CSV per run, in time order."""
+    series = backlog_series_frame(spark, data_dir)
+    timeline = series.join(cumulative_stats(spark, data_dir), ["escenario", "sample_ts"]).checkpoint()
+    write_report_csv(timeline.drop("sample_ts"), output_dir or run_dir(spark, "run_timeline"),
+                     per_run="escenario", order_by=["ts"])
+    return timeline

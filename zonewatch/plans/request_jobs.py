@@ -49,6 +49,12 @@ def request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return RQ.request_errors(_normalized(spark, data_dir))
 
 
+def backend_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which backend errors sent requests to retry per run, and how often the next attempt succeeded."""
+    use_utc(spark)
+    return RQ.backend_errors(read_table(spark, data_dir, "attempts"))
+
+
 def top_result_keys(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The result keys asked for most often."""
     return RQ.top_result_keys(RQ.with_result_key(_normalized(spark, data_dir)), n)

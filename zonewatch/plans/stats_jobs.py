@@ -64,3 +64,8 @@ def last_n_events(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate ok-latency p50/p95 per run."""
     return S.latency_percentiles_approx(_events(spark, data_dir))
+
+
+def time_to_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long callers waited per run, from creating a request to its first successful attempt."""
+    return S.time_to_answer(_events(spark, data_dir))

@@ -60,13 +60,13 @@ def export_windows(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def freshness_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Seconds from window end to the write of each stored window row (2 dp);
-    also written as a CSV with header window_end, ingested_at, viz_latency_s."""
+    also written as one CSV per run with header window_end, ingested_at, viz_latency_s."""
     use_utc(spark)
     fresh = W.freshness(read_table(spark, data_dir, "window_docs")).select(
         "escenario", "doc_id", "window_end", "ingested_at", round_half_up(F.col("lag_s"), 2).alias("viz_latency_s")
     )
-    write_report_csv(fresh.select("window_end", "ingested_at", "viz_latency_s"),
-                     output_dir or run_dir(spark, "freshness"), order_by=["window_end"])
+    write_report_csv(fresh.drop("doc_id"), output_dir or run_dir(spark, "freshness"), per_run="escenario",
+                     order_by=["window_end"])
     return fresh
 
 
@@ -83,6 +83,12 @@ def dashboard_panels(spark: SparkSession, data_dir: str, width_s: int = 300, sin
     return W.dashboard_panels(read_table(spark, data_dir, "window_docs"), width_s, since, until)
 
 
+def dashboard_recent(spark: SparkSession, data_dir: str, last_s: int = 1800, width_s: int = 60) -> DataFrame:
+    """What the dashboard shows when opened: the last half hour of each run in one-minute buckets."""
+    use_utc(spark)
+    return W.recent_panels(read_table(spark, data_dir, "window_docs"), last_s, width_s)
+
+
 def decode_metric_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the metrics topic, decode messages into typed events and quarantine
     undecodable ones; returns the decoded events."""

@@ -38,10 +38,10 @@ def upsert_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
         rows.unpersist()
 
 
-def read_window_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The window table resolved to one row per ``doc_id``."""
+def read_window_table(spark: SparkSession, table_dir: str, per_run: bool = False) -> DataFrame:
+    """The window table resolved to one row per ``doc_id``, or per run and ``doc_id``."""
     raw = spark.read.schema(STORED_SCHEMA).parquet(table_dir)
-    return latest_windows(raw, extra_order=["batch_id"])
+    return latest_windows(raw, extra_order=["batch_id"], per_run=per_run)
 
 
 def compact(spark: SparkSession, table_dir: str, snapshot_dir: str) -> DataFrame:
