@@ -163,7 +163,7 @@ def brute_force_repeats(texts: list) -> dict[int, tuple[int, int, str]]:
 
 
 def test_repeated_passages_equal_brute_force(docs, texts, nothing, monkeypatch):
-    monkeypatch.setattr(repeats, "BLOCK_ROWS", 9)
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 9_000)
     monkeypatch.setattr(repeats, "BLOCKS_PER_GROUP", 3)
     rows = repeats.remove_repeats(docs).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"]) for r in rows} == brute_force_repeats(texts)

@@ -10,6 +10,9 @@ from zonewatch.session import run_dir
 #: A word is a longest run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Texts that travel to Python at once.
+TEXTS_AT_ONCE = 1_000
+
 #: Rows that one slice of a large group holds when running sums are taken.
 ROWS_PER_SLICE = 100
 
@@ -19,6 +22,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send rows to Python in small batches from now on.
+
+    Spark sends 10,000 at a time, and both sides hold a batch in several copies:
+    with whole texts these take more memory than the work itself.
+    """
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > TEXTS_AT_ONCE:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+
+
 def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once under the shared folder and read it back.
 

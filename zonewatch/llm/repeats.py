@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonewatch.llm.common import read_table
+from zonewatch.llm.common import read_table, small_batches
 from zonewatch.llm.words import Words, mix, slices
 
 WINDOW = 20
@@ -39,8 +40,12 @@ WINDOW = 20
 ROUNDS = 2
 LONGEST, CONTEXT = 2 ** ROUNDS, 2 ** ROUNDS - 1
 
-#: Documents in a block, blocks in a partition, and blocks that one group of symbols serves.
-BLOCK_ROWS, BLOCKS_TOGETHER, BLOCKS_PER_GROUP = 1_000, 8, 16
+#: Bytes of text in a block, blocks in a partition, and blocks that one group of symbols serves.
+BLOCK_BYTES, BLOCKS_TOGETHER, BLOCKS_PER_GROUP = 1 << 21, 8, 16
+#: What a document adds to a block besides its text.
+ROW_BYTES = 64
+#: Parts in which the names of a group are sorted, by their highest bits.
+PART_BITS = 4
 
 SENT_SCHEMA = "_group int, _block int, _names binary, _owners binary"
 REPLY_SCHEMA = "_block int, _step int, _group int, _flags binary"
@@ -196,21 +201,33 @@ def _reply(sent: pa.Table, step: int, flags: np.ndarray, ends: np.ndarray) -> pa
     })
 
 
+def _in_parts(names: np.ndarray) -> Iterator[np.ndarray]:
+    """Where the names of each part stand.  Equal names are in one part."""
+    part = (names >> np.uint64(64 - PART_BITS)).astype(np.uint8)
+    return (np.flatnonzero(part == k) for k in range(1 << PART_BITS))
+
+
 def _occurs_again(sent: pa.Table) -> pa.Table:
     """Whether each symbol stands at more than one place in the corpus."""
     names, several, ends = _unpacked(sent, bool)
-    _, same, times = np.unique(names, return_inverse=True, return_counts=True)
-    anywhere = np.bincount(same, several, len(times)) > 0
-    return _reply(sent, 1, ((times > 1) | anywhere)[same], ends)
+    flags = np.zeros(len(names), bool)
+    for at in _in_parts(names):
+        _, same, times = np.unique(names[at], return_inverse=True, return_counts=True)
+        anywhere = np.bincount(same, several[at], len(times)) > 0
+        flags[at] = ((times > 1) | anywhere)[same]
+    return _reply(sent, 1, flags, ends)
 
 
 def _stands_earlier(sent: pa.Table) -> pa.Table:
     """Whether a document with a smaller id has the same window."""
     names, owners, ends = _unpacked(sent, np.int64)
-    distinct, same = np.unique(names, return_inverse=True)
-    first = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(first, same, owners)
-    return _reply(sent, 2, first[same] < owners, ends)
+    flags = np.zeros(len(names), bool)
+    for at in _in_parts(names):
+        distinct, same = np.unique(names[at], return_inverse=True)
+        first = np.full(len(distinct), np.iinfo(np.int64).max)
+        np.minimum.at(first, same, owners[at])
+        flags[at] = first[same] < owners[at]
+    return _reply(sent, 2, flags, ends)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -225,9 +242,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     stay null.  Rows that share a ``doc_id`` count as one document, in the order
     of their texts; rows without an id come before all others.
     """
+    small_batches(docs.sparkSession)
     added = ["n_words", "n_removed", "kept_sha256"]
     docs = docs.drop(*added).withColumn("doc_id", F.col("doc_id").cast("long"))
-    blocks = max(1, math.ceil(docs.count() / BLOCK_ROWS))
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    blocks = max(1, math.ceil(size / BLOCK_BYTES))
     groups = math.ceil(blocks / BLOCKS_PER_GROUP)
     dealt = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")).repartition(
         math.ceil(blocks / BLOCKS_TOGETHER), "_block"

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatch.llm.common import held_out, read_table
+from zonewatch.llm.common import held_out, read_table, small_batches
 from zonewatch.llm.linear import SparseRows, fit_calibrated
 
 #: Score from which a document counts as toxic.
@@ -385,6 +385,7 @@ def toxicity_score(text: Column, model: ToxicityModel, spark: SparkSession) -> C
 
 def learn_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model of the label table's toxic documents, learned from two thirds of them."""
+    small_batches(spark)
     labels = read_table(spark, data_dir, "labels")
     return train_toxicity_model(docs, labels.where(~held_out(F.col("doc_id"))))
 
