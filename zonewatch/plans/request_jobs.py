@@ -18,7 +18,7 @@ from zonewatch.operators import reuse as RU
 from zonewatch.operators import zones as Z
 from zonewatch.session import run_dir, use_utc
 from zonewatch.sources.tables import ATTEMPTS_SCHEMA, read_buildings, read_table, read_zones
-from zonewatch.streaming import consumer
+from zonewatch.streaming import consumer, retry_consumer
 from zonewatch.streaming.sources import stream_table
 
 
@@ -129,6 +129,18 @@ def ttl_reuse_stream(spark: SparkSession, data_dir: str, output_dir: str | None
     return consumer.read_reuse_labels(spark, base)
 
 
+def retry_consumer_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                          ttl: float = RU.TTL_S, max_attempts: int = RU.MAX_ATTEMPTS) -> DataFrame:
+    """How the second consumer handled each retry message that failed attempts left,
+    and how long the message waited for it."""
+    use_utc(spark)
+    base = output_dir or run_dir(spark, "retry_consumer")
+    retry_consumer.start_labelling(stream_table(spark, data_dir, "attempts"), read_zones(spark, data_dir), base,
+                                   f"{base}/checkpoint_labels", ttl, max_attempts).awaitTermination()
+    retry_consumer.start_retry_consumer(spark, base, f"{base}/checkpoint_retries").awaitTermination()
+    return retry_consumer.read_handled(spark, base)
+
+
 def precompute_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                        stored_at: str = "2026-04-01T00:00:00Z") -> DataFrame:
     """Fill the result store with a serialized answer for every parameter set the
