@@ -24,8 +24,8 @@ from zonewatch.llm.common import materialize, read_table
 PIVOTS = 256
 #: Nearest pivots that represent a vector.
 PREFIX = 64
-#: Share of a shard that is ranked again, and the least number of vectors.
-RERANKED, LEAST_RERANKED = 0.2, 1_000
+#: What is ranked again: this share of a shard, and this many vectors for each neighbour wanted.
+RERANKED, PER_NEIGHBOUR = 0.2, 10
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 8_192
 
@@ -64,7 +64,7 @@ class PermutationIndex:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each query its id and the ids and scores of the ``k`` best found."""
-        n = max(LEAST_RERANKED, math.ceil(RERANKED * len(self.ids)))
+        n = math.ceil(RERANKED * len(self.ids)) + PER_NEIGHBOUR * k
         for query_id, query, own in zip(query_ids, queries, pivot_order(queries, self.pivots, self.prefix), strict=True):
             near = self.closest(own, n)
             near = near[self.ids[near] != query_id]
@@ -84,7 +84,8 @@ def nearest_by_permutation(
     ``vec_id`` and ``score`` (exact), ties by the smaller ``vec_id``.  Null and
     zero vectors and such with null or non-finite components take no part;
     shorter vectors count as filled up with zeros; rows that share a ``vec_id``
-    are candidates each; other columns are left out.  All vectors are indexed;
+    count once, with the smallest of their vectors in array order; other columns
+    are left out.  All vectors are indexed;
     only the pivots are a sample (the ``pivots`` vectors with the smallest hash
     of their id).
     """
@@ -92,7 +93,7 @@ def nearest_by_permutation(
         vector = F.col("vector").cast("array<double>")
         some = F.exists(vector, lambda x: x != 0)
         rows = df.where(F.col("vec_id").isNotNull() & usable(vector) & some)
-        return materialize(rows.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")), "permutation")
+        return materialize(rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(vector).alias("vector")), "permutation")
 
     candidates, queries = ready(candidates), ready(queries)
     drawn = candidates.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("vector").toArrow()
