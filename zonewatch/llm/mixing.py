@@ -13,13 +13,16 @@ slices of the key, so no task holds a whole source.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonewatch.llm.common import ROWS_PER_SLICE, WORD, materialize, read_table, unit_hash, with_running_sum
+from zonewatch.llm.common import WORD, materialize, read_table, unit_hash
 
 #: Characters that running prose rarely holds; a text made of them weighs less.
 NOISE = "0123456789|{}[]<>=_\\/#*+~^%$@&"
+LEAST_QUALITY = 0.1
 
 
 def word_count(text: Column) -> Column:
@@ -30,7 +33,18 @@ def word_count(text: Column) -> Column:
 def prose_quality(text: Column) -> Column:
     """Quality weight in [0.1, 1]: the share of characters that prose is made of."""
     clean = F.try_divide(F.length(F.translate(text, NOISE, "")), F.length(text))
-    return F.greatest(F.coalesce(clean, F.lit(0.1)), F.lit(0.1))
+    return F.greatest(F.coalesce(clean, F.lit(LEAST_QUALITY)), F.lit(LEAST_QUALITY))
+
+
+def draw_place(seed: int = 0) -> Column:
+    """Where a document stands in its source's drawing order, in [0, 1).
+
+    Rising places are falling keys ``u ** (1 / quality)``.  Raised to the least
+    quality, keys don't bunch: no stretch of places holds over ten times its
+    even share, whatever the texts are.
+    """
+    by_text = F.when(F.col("doc_id").isNull(), F.col("text"))
+    return F.lit(1.0) - F.pow(unit_hash("doc_id", by_text, seed=seed), F.lit(LEAST_QUALITY) / prose_quality(F.col("text")))
 
 
 def source_targets(
@@ -83,32 +97,30 @@ def mix_sources(
     equal share one key and are taken one after the other.  Results depend on
     the rows and ``seed`` only.
     """
-    by_text = F.when(F.col("doc_id").isNull(), F.col("text"))
     sizes = materialize(
         docs.select(
-            *keep, "doc_id", "source", word_count(F.col("text")).alias("size"),
-            F.pow(unit_hash("doc_id", by_text, seed=seed), 1 / prose_quality(F.col("text"))).alias("_key"),
+            *keep, "doc_id", "source", word_count(F.col("text")).alias("size"), draw_place(seed).alias("_place"),
+            F.col("source").isNull().alias("_no_source"), F.coalesce("source", F.lit("")).alias("_group"),
         ),
         "mixing",
     )
-    per_source = sizes.groupBy("source").agg(F.count("*").alias("_rows"))
-    targets = source_targets(sizes, weights, share, most).alias("t")
-    numbered = targets.join(per_source.alias("r"), F.col("t.source").eqNullSafe(F.col("r.source"))).select(
-        F.col("t.source").alias("_source"), "source_size", "target", "_rows",
+    # As many slices as a slice has rows: neither one slice nor the list of a source's slices grows with the table itself.
+    slices = math.isqrt(sizes.count()) + 1
+    sliced = sizes.withColumn("_slice", F.floor(F.col("_place") * slices).cast("int"))
+    cell = ["_no_source", "_group", "_slice"]
+    totals = sliced.groupBy(*cell).agg(F.first("source").alias("source"), F.sum("size").alias("size"))
+    targets = source_targets(totals, weights, share, most).withColumnRenamed("source", "_source")
+    earlier = Window.partitionBy("_no_source", "_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Targets reach documents through the slices, so documents are never brought together by source.
+    planned = totals.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select(
+        *cell, "source_size", "target", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("_offset"),
         F.coalesce(F.floor(F.col("target") / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0)).alias("epochs"),
     )
-    placed = sizes.join(numbered, F.col("source").eqNullSafe(F.col("_source"))).select(
-        *keep, "doc_id", "source", "size", "source_size", "target", "_rows", "epochs",
-        F.col("source").isNull().alias("_no_source"), F.coalesce("source", F.lit("")).alias("_group"),
-        (F.lit(1.0) - F.col("_key")).alias("_place"),
-    )
-    summed = with_running_sum(
-        placed, ["_no_source", "_group"], "_place", ["doc_id", "size", *keep], F.col("size"),
-        F.ceil(F.col("_rows") / ROWS_PER_SLICE), "_before",
-    )
+    inside = Window.partitionBy(*cell).orderBy("_place", "doc_id", "size", *keep).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_offset") + F.coalesce(F.sum("size").over(inside), F.lit(0))
     left = F.round(F.col("target")).cast("long") - F.col("epochs") * F.col("source_size")
     sampled = F.greatest(F.least(left - F.col("_before"), F.col("size")), F.lit(0))
-    return summed.select(
+    return sliced.join(planned, cell).withColumn("_before", before).select(
         *keep, "doc_id", "source", "size", "source_size", "target", "epochs",
         (F.col("epochs") * F.col("size") + sampled).alias("taken"),
     )
