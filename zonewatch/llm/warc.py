@@ -1,4 +1,4 @@
-"""Web archives: write pages as WARC files and read such files back.
+"""Web archives: write pages as WARC files, and read such files and those of crawlers.
 
 Every record is a gzip member of its own, so a reader can start at any member
 and a damaged record does not spoil the next.  Pages whose payload was stored
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonewatch.llm.common import materialize, read_table
@@ -81,37 +82,60 @@ def members(stream: BinaryIO) -> Iterator[bytes]:
 
 
 def _headers(raw: bytes) -> dict[str, str]:
-    lines = raw.decode().split("\r\n")[1:]
-    return {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+    lines = raw.decode(errors="replace").split("\r\n")[1:]
+    return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+
+
+def matches(stated: str | None, data: bytes) -> bool:
+    """Whether ``data`` has the digest ``stated`` (``algorithm:value``, in base32 or hex).
+
+    True where no digest is stated, or one by an algorithm that is not known here.
+    """
+    algorithm, _, value = (stated or "").partition(":")
+    algorithm = algorithm.strip().lower().replace("-", "")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    digest = hashlib.new(algorithm, data).digest()
+    return value.strip().upper().rstrip("=") in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
 
 
 def read_archive(stream: BinaryIO) -> Iterator[dict]:
-    """The records of one archive, in order.
+    """The records of one archive, in order, whatever their type.
 
-    Raises ValueError where a record is cut short, its length does not fit its
-    block, or a digest does not match.
+    Of HTTP messages the payload is the body, of other records (``warcinfo``,
+    ``metadata``) the whole block.  What a record doesn't state is None.  Raises
+    ValueError where a record is cut short, its length does not fit its block,
+    or a digest does not match; the payload digest of a body sent in chunks
+    isn't checked, since writers disagree on which bytes it covers.
     """
     for member in members(stream):
         head, _, rest = member.partition(b"\r\n\r\n")
         if not head.startswith(b"WARC/"):
             raise ValueError("not a WARC record")
         fields = _headers(head)
+        name = fields.get("warc-record-id")
         n = int(fields["content-length"])
         block = rest[:n]
         if rest[n:] != b"\r\n\r\n":
-            raise ValueError(f"{fields['warc-record-id']}: the block does not have the stated length")
-        if fields["warc-block-digest"] != f"sha1:{payload_digest(block)}":
-            raise ValueError(f"{fields['warc-record-id']}: the block does not match its digest")
-        http, _, payload = block.partition(b"\r\n\r\n")
-        digest = fields["warc-payload-digest"].removeprefix("sha1:")
-        revisit = fields["warc-type"] == "revisit"
-        if not revisit and digest != payload_digest(payload):
-            raise ValueError(f"{fields['warc-record-id']}: the payload does not match its digest")
-        plain = lambda name: fields[name].strip("<>").removeprefix(RECORD_ID) if name in fields else None
-        yield {
-            "page_id": plain("warc-record-id"), "url": fields["warc-target-uri"], "record_type": fields["warc-type"],
-            "refers_to": plain("warc-refers-to"), "payload_digest": digest,
-            "payload_bytes": int(_headers(http)["content-length"]), "payload": None if revisit else payload,
+            raise ValueError(f"{name}: the block does not have the stated length")
+        if not matches(fields.get("warc-block-digest"), block):
+            raise ValueError(f"{name}: the block does not match its digest")
+        http, payload = {}, block
+        if fields.get("content-type", "").startswith("application/http"):
+            message, _, payload = block.partition(b"\r\n\r\n")
+            http = _headers(message)
+        stated = fields.get("warc-payload-digest")
+        row = {"payload_digest": payload_digest(payload), "payload_bytes": len(payload), "payload": payload}
+        if fields.get("warc-type") == "revisit":
+            length = http.get("content-length", "")
+            row = {"payload_digest": stated and stated.removeprefix("sha1:"), "payload": None,
+                   "payload_bytes": int(length) if length.isdecimal() else None}
+        elif "transfer-encoding" not in http and not matches(stated, payload):
+            raise ValueError(f"{name}: the payload does not match its digest")
+        plain = lambda field: fields[field].strip("<>").removeprefix(RECORD_ID) if field in fields else None
+        yield row | {
+            "page_id": plain("warc-record-id"), "url": plain("warc-target-uri"), "record_type": fields.get("warc-type"),
+            "refers_to": plain("warc-refers-to"),
         }
 
 
@@ -127,12 +151,20 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     the attempt that counted stand in the manifest.
     """
     html = F.coalesce("html", F.lit(""))
-    hashed = pages.select("page_id", F.col("url").cast("string").alias("url"), html.alias("html"), F.sha1(html).alias("_sha1"))
+    # Copies of a common page are found and joined in parts, so no task holds them all.
+    parts = math.isqrt(pages.count()) + 1
+    hashed = pages.select(
+        "page_id", F.col("url").cast("string").alias("url"), html.alias("html"), F.sha1(html).alias("_sha1"),
+        F.pmod(F.xxhash64("page_id"), F.lit(parts)).alias("_part"),
+    )
+    same = Window.partitionBy("_same")
     repeated = (
-        hashed.where(F.octet_length("html") >= least_bytes).groupBy(F.col("_sha1").alias("_same"))
-        .agg(F.min("page_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+        hashed.where(F.octet_length("html") >= least_bytes).groupBy(F.col("_sha1").alias("_same"), F.col("_part").alias("_same_part"))
+        .agg(F.min("page_id").alias("_least"), F.count("*").alias("_n"))
+        .select("_same", "_same_part", F.min("_least").over(same).alias("_first"), F.sum("_n").over(same).alias("_n"))
+        .where("_n > 1").drop("_n")
     )
-    rows = hashed.join(repeated, F.col("_sha1") == F.col("_same"), "left").select(
+    rows = hashed.join(repeated, (F.col("_sha1") == F.col("_same")) & (F.col("_part") == F.col("_same_part")), "left").select(
         F.col("page_id").cast("string"), "url", "html",
         F.when(F.col("page_id") != F.col("_first"), F.col("_first")).cast("string").alias("refers_to"),
     )
