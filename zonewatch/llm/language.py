@@ -1,6 +1,6 @@
 """Language identification on character n-grams.
 
-Texts are TF-IDF vectors over hashed n-grams of one to three bytes.  Document
+Texts are TF-IDF vectors over hashed n-grams of one to three characters.  Document
 frequencies come from all documents that may be learned from; the classifier is
 a sparse multinomial logistic regression fitted to a bounded sample of them,
 with its scores calibrated on rows kept out of training.
@@ -23,25 +23,33 @@ from zonewatch.llm.linear import SparseRows, fit_calibrated, softmax
 FEATURES = 1 << 14
 #: Most labelled documents that the classifier is fitted to.
 SAMPLE_ROWS = 6_000
-#: Texts are counted in pieces of so many bytes, and so many documents at once.
-PIECE, TOGETHER = 1 << 19, 64
+#: Texts are counted in pieces of so many characters, and so many documents at once.
+PIECE, TOGETHER = 1 << 18, 64
 
 UNKNOWN = "und"
 
-#: Letters in lower case; every other ASCII character as a blank.
-_LETTERS = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
+#: ASCII letters as they are, every other ASCII character as a blank.
+_ASCII = np.array([c if chr(c).isalpha() else 32 for c in range(128)], np.uint32)
+
+
+def _letters(text: str) -> np.ndarray:
+    """The code points of ``text`` in lower case, blanks for ASCII characters other than letters."""
+    codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
+    return np.where(codes < 128, _ASCII[np.minimum(codes, 127)], codes)
 
 
 def count_ngrams(texts: list[str | None]) -> np.ndarray:
     """How often each hashed n-gram stands in each text (texts x features)."""
     counts = np.zeros((len(texts), FEATURES), np.float32)
 
-    def add(rows: list[int], pieces: list[bytes]) -> None:
-        joined = np.frombuffer(b"".join(pieces) + b"  ", np.uint8).astype(np.uint32)
+    blank = np.full(1, 32, np.uint32)
+
+    def add(rows: list[int], pieces: list[np.ndarray]) -> None:
+        joined = np.concatenate([*pieces, blank, blank])
         base = np.repeat(np.arange(len(rows), dtype=np.int64) * FEATURES, [len(p) for p in pieces])
         codes, n = np.zeros(len(base), np.uint32), len(base)
         for width in range(3):
-            codes = codes * np.uint32(257) + joined[width:width + n] + np.uint32(1)
+            codes = codes * np.uint32(1_000_003) + joined[width:width + n] + np.uint32(1)
             hashed = (codes * np.uint32(2654435761)) >> np.uint32(18)
             found = np.bincount(base + hashed, minlength=len(rows) * FEATURES).reshape(len(rows), FEATURES)
             for row, own in zip(rows, found, strict=True):
@@ -49,10 +57,11 @@ def count_ngrams(texts: list[str | None]) -> np.ndarray:
 
     rows, pieces, size = [], [], 0
     for i, text in enumerate(texts):
-        data = (text or "").encode().translate(_LETTERS)
-        for at in range(0, len(data), PIECE):
+        text = text or ""
+        for at in range(0, len(text), PIECE):
             rows.append(i)
-            pieces.append(b" " + data[at:at + PIECE] + b" ")
+            # Two blanks in front keep n-grams at the end of one piece out of the next.
+            pieces.append(np.concatenate([blank, blank, _letters(text[at:at + PIECE]), blank]))
             size += len(pieces[-1])
             if size >= PIECE:
                 add(rows, pieces)
@@ -110,11 +119,15 @@ def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     """Learn from ``doc_id``, ``text`` and ``lang``; rows where text or language is null are left out.
 
     Document frequencies are taken over all rows; at most about ``sample_rows``
-    rows, chosen by a hash of their id, fit the classifier.  Without rows the
-    model knows no language.
+    rows, chosen by a hash of their id, fit the classifier.  Every language gives
+    up to an equal part of them, so rare ones are learned too; the bias then
+    accounts for how common each language is.  Without rows the model knows no
+    language.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang", "doc_id")
-    total = rows.count()
+    # One number per language, as the model itself has.
+    common = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    total = sum(common.values())
     frequencies = document_frequencies(rows)
     idf = (np.log((1 + total) / (1 + frequencies)) + 1).astype(np.float32)
     model = LanguageModel([], idf, np.zeros((FEATURES, 0), np.float32), np.zeros(0))
@@ -131,8 +144,11 @@ def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
                 ], ["lang", "columns", "values"])
                 done += len(texts)
 
-    share = F.lit(min(1.0, sample_rows / max(total, 1)) * 1_000_000)
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).drop("doc_id")
+    if not total:
+        return model
+    each = sample_rows / len(common)
+    share = F.create_map(*[F.lit(x) for lang, n in common.items() for x in (lang, min(1.0, each / n) * 1_000_000)])
+    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")]).drop("doc_id")
     sample = chosen.mapInArrow(vectors, "lang string, columns array<int>, values array<float>").toArrow()
     if not len(sample):
         return model
@@ -144,6 +160,8 @@ def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     )
     weights, model.bias = fit_calibrated(sparse, labels, len(model.languages), FEATURES, l1=0.05)
     model.weights = weights.astype(np.float32)
+    drawn = np.bincount(labels) / len(labels)
+    model.bias = model.bias + np.log([common[lang] / total for lang in model.languages]) - np.log(drawn)
     return model
 
 
