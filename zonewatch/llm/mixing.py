@@ -104,8 +104,9 @@ def mix_sources(
         ),
         "mixing",
     )
-    # As many slices as a slice has rows: neither one slice nor the list of a source's slices grows with the table itself.
-    slices = math.isqrt(sizes.count()) + 1
+    # About as many slices as rows in a full one, which holds ten times its share: neither a slice nor
+    # the list of a source's slices grows with the table itself.
+    slices = 10 * (math.isqrt(sizes.count()) + 1)
     sliced = sizes.withColumn("_slice", F.floor(F.col("_place") * slices).cast("int"))
     cell = ["_no_source", "_group", "_slice"]
     totals = sliced.groupBy(*cell).agg(F.first("source").alias("source"), F.sum("size").alias("size"))
