@@ -94,3 +94,28 @@ def test_prefix_percentiles_match_numpy(spark):
             assert math.isclose(r.p50, float(np.percentile(vals, 50)), rel_tol=1e-12, abs_tol=1e-12)
             assert math.isclose(r.p95, float(np.percentile(vals, 95)), rel_tol=1e-12, abs_tol=1e-12)
     assert not any(k == "c" for k, _ in got)
+
+
+def rows_handled(plan) -> int:
+    """Most rows that any operator of an executed plan gave."""
+    kind = plan.getClass().getSimpleName()
+    inner = [plan.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [plan.plan()] if kind.endswith("QueryStageExec") else []
+    children = plan.children()
+    inner += [children.apply(i) for i in range(children.size())]
+    own = plan.metrics().get("numOutputRows")
+    return max([own.get().value() if own.isDefined() else 0, *map(rows_handled, inner)])
+
+
+def test_prefix_percentiles_do_not_pair_steps_with_all_value_ranges(spark):
+    from zonewatch.operators.quantiles import prefix_percentiles
+
+    # Values of both signs over many magnitudes: nearly each has a range of its own.
+    rng = np.random.default_rng(5)
+    vals = np.round(rng.choice([-1, 1], 3000) * rng.lognormal(0, 4, 3000), 6)
+    df = spark.createDataFrame([("a", i // 10, float(v), 1) for i, v in enumerate(vals)], "k string, j0 int, v double, c long")
+    steps = spark.createDataFrame([("a", j) for j in range(300)], "k string, j int")
+    found = prefix_percentiles(df, steps, "k", {"p5": 0.05, "p50": 0.5, "p95": 0.95})
+    for r in found.collect():
+        want = np.percentile(vals[:10 * (r.j + 1)], [5, 50, 95])
+        assert r.n == 10 * (r.j + 1) and np.allclose([r.p5, r.p50, r.p95], want, rtol=1e-12, atol=0)
+    assert rows_handled(found._jdf.queryExecution().executedPlan()) < 50_000

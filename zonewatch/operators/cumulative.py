@@ -11,10 +11,8 @@ over the (small) sample table of each run.  Distinct-id sets become +1/-1
 changes: an id enters a set at the first interval it qualifies and, for the
 recovered set, leaves it when it is first dead-lettered.
 
-Exact percentiles of the values so far come from ``prefix_percentiles``: a
-(sample, coarse value range) count grid per run -- its size set by the number
-of samples and the spread of latencies, not by the number of events --
-locates each wanted rank, and only one coarse range's values are ordered.
+Exact percentiles of the values so far come from ``prefix_percentiles``, which
+looks each wanted rank up in ever narrower value ranges.
 """
 
 from __future__ import annotations
@@ -103,8 +101,8 @@ def cumulative_stats(snapshots: DataFrame, events: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(c).over(run), F.lit(0)).alias(c) for c in ("n", "ok", "rt", "d_u", "d_dlq", "d_rec", "d_ret")],
         F.min("tmin").over(run).alias("tmin"), F.max("tmax").over(run).alias("tmax"),
     )
-    lat = tagged.filter(is_ok(o) & (F.col("latencia_ms") > 0)).groupBy("escenario", "j0", F.col("latencia_ms").alias("v")).agg(
-        F.count(F.lit(1)).alias("c"))
+    lat = tagged.filter(is_ok(o) & (F.col("latencia_ms") > 0)).select(
+        "escenario", "j0", F.col("latencia_ms").alias("v"), F.lit(1).alias("c"))
     pct = prefix_percentiles(lat, samples.select("escenario", "j"), "escenario", {"p50_ms": 0.5, "p95_ms": 0.95})
     res = acc.join(pct.drop("n"), ["escenario", "j"], "left")
     dur = F.when(F.col("tmax").isNull() | (F.col("tmax") <= 0), F.lit(MIN_DURATION_S)).otherwise(

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonewatch.session import run_dir
+
 _SCALE = 256
 
 
@@ -126,6 +128,34 @@ def exact_percentiles(
     return res.select(*[F.col("_gk")[k].alias(k) for k in out_keys], "n", *probs)
 
 
+def _narrow_range(v: Column) -> Column:
+    """Like ``_coarse`` with 2^13 ranges per factor of two; ids shifted right by k bits name ranges 2^k times as wide."""
+    place = F.floor(F.log2(F.abs(v)) * F.lit(1 << 13))
+    return F.when(v > 0, F.lit(1 << 27) + place).when(v < 0, F.lit(-(1 << 27)) - place).otherwise(F.lit(0)).cast("long")
+
+
+def _locate(asked: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """Find the part of its range in which each wanted rank lies.
+
+    ``asked`` holds (``key``, ``_range``, ``j``, ``_n``, ``_ranks``), the ranks
+    wanted inside a range at step ``j``; ``counts`` holds (``key``, ``_range``,
+    ``_part``, ``j``, ``_c``), the values that join a part of it at step ``j``.
+    Returns ``asked`` with the parts as ranges and ranks counted inside them.
+    """
+    parts = counts.select(key, "_range", "_part").distinct()
+    rows = asked.join(parts, [key, "_range"]).unionByName(counts, allowMissingColumns=True)
+    # Equal steps are peers, so a step's count includes what joins at it.
+    so_far = Window.partitionBy(key, "_range", "_part").orderBy("j")
+    lower = Window.partitionBy(key, "_range", "j").orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_held", F.sum("_c").over(so_far)).where(F.col("_ranks").isNotNull() & (F.col("_held") > 0))
+    rows = rows.withColumn("_end", F.sum("_held").over(lower)).withColumn("_start", F.col("_end") - F.col("_held"))
+    inside = F.filter("_ranks", lambda w: (w["r"] > F.col("_start")) & (w["r"] <= F.col("_end")))
+    return rows.select(
+        key, F.col("_part").alias("_range"), "j", "_n",
+        F.transform(inside, lambda w: F.struct(w["i"].alias("i"), (w["r"] - F.col("_start")).alias("r"))).alias("_ranks"),
+    ).where(F.size("_ranks") > 0)
+
+
 def prefix_percentiles(
     values: DataFrame,
     steps: DataFrame,
@@ -139,67 +169,45 @@ def prefix_percentiles(
     ``j``), the steps to report.  Returns (``key``, ``j``, ``n``, one column per
     probability) for steps with at least one value.
 
-    Counts are gathered on a (step, coarse range) grid whose size depends on
-    the number of steps and the spread of values, not on how many values there
-    are; the grid locates each wanted rank's coarse range, and only that
-    range's values are ordered to read the exact value.
+    Each wanted rank is looked up in wide value ranges first, then in the parts
+    of the range that holds it, and last among that part's values.  A step is
+    so compared with a few dozen parts at a time, however many values there
+    are or however far they spread.  ``values`` is read once per lookup: pass a
+    table that is cheap to read again.  The ranges found are written to the
+    shared folder.
     """
-    cells = values.withColumn("_coarse", _coarse(F.col("v")))
-    coarse_ids = cells.select(key, "_coarse").distinct()
-    per_cell = cells.groupBy(key, "j0", "_coarse").agg(F.sum("c").alias("_cnt"))
-    grid = (
-        steps.select(key, "j").join(coarse_ids, key)
-        .join(per_cell.withColumnRenamed("j0", "j"), [key, "j", "_coarse"], "left")
-        .withColumn("_cnt", F.coalesce("_cnt", F.lit(0)))
-    )
-    over_steps = Window.partitionBy(key, "_coarse").orderBy("j").rowsBetween(Window.unboundedPreceding, 0)
-    over_ranges = Window.partitionBy(key, "j").orderBy("_coarse").rowsBetween(Window.unboundedPreceding, 0)
-    grid = (
-        grid.withColumn("_cc", F.sum("_cnt").over(over_steps))
-        .withColumn("_end", F.sum("_cc").over(over_ranges))
-        .withColumn("_n", F.sum("_cc").over(Window.partitionBy(key, "j")))
-        .withColumn("_start", F.col("_end") - F.col("_cc"))
-        .filter(F.col("_n") > 0)
-    )
-    wanted = []
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("_n") - F.lit(1)).cast("double")
-        lo = F.floor(pos).cast("long")
-        frac = pos - lo.cast("double")
-        wanted.append(F.struct(F.lit(name).alias("q"), F.lit(0).alias("side"), (lo + 1).alias("r"), frac.alias("f")))
-        wanted.append(F.struct(F.lit(name).alias("q"), F.lit(1).alias("side"),
-                               F.least(lo + 2, F.col("_n")).alias("r"), frac.alias("f")))
-    targets = (
-        grid.filter(F.col("_cc") > 0)
-        .select(key, "j", "_coarse", "_start", "_end", "_n", F.explode(F.array(*wanted)).alias("t"))
-        .filter((F.col("t.r") > F.col("_start")) & (F.col("t.r") <= F.col("_end")))
-        .select(key, "j", "_coarse", "_n", F.col("t.q").alias("_q"), F.col("t.side").alias("_side"),
-                (F.col("t.r") - F.col("_start")).alias("_r"), F.col("t.f").alias("_f"))
-    )
-    fine = cells.groupBy(key, "_coarse", "j0", "v").agg(F.sum("c").alias("_c"))
-    picked = targets.join(fine, [key, "_coarse"]).filter(F.col("j0") <= F.col("j"))
-    picked = picked.groupBy(key, "j", "_q", "_side", "v").agg(
-        F.sum("_c").alias("_c"), F.first("_r").alias("_r"), F.first("_f").alias("_f"), F.first("_n").alias("_n"))
-    within = Window.partitionBy(key, "j", "_q", "_side").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    picked = (
-        picked.withColumn("_cum", F.sum("_c").over(within))
-        .filter(F.col("_cum") >= F.col("_r"))
-        .groupBy(key, "j", "_q", "_side")
-        .agg(F.min("v").alias("_val"), F.first("_f").alias("_f"), F.first("_n").alias("_n"))
-    )
-    per_q = picked.groupBy(key, "j", "_q").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_val"))).alias("_lo"),
-        F.max(F.when(F.col("_side") == 1, F.col("_val"))).alias("_hi"),
-        F.first("_f").alias("_f"), F.first("_n").alias("_n"),
-    )
-    diff = F.col("_hi") - F.col("_lo")
-    res = (
-        F.when(F.col("_hi").isNull() | (F.col("_f") == 0), F.col("_lo"))
-        .when(F.col("_f") >= 0.5, F.col("_hi") - diff * (F.lit(1.0) - F.col("_f")))
-        .otherwise(F.col("_lo") + diff * F.col("_f"))
-    )
-    out = per_q.select(key, "j", "_n", "_q", res.alias("_res"))
-    return out.groupBy(key, "j").agg(
-        F.first("_n").cast("long").alias("n"),
-        *[F.max(F.when(F.col("_q") == name, F.col("_res"))).alias(name) for name in probs],
-    )
+    spark = values.sparkSession
+    held = values.select(key, F.col("j0").cast(steps.schema["j"].dataType).alias("j"), "v", F.col("c").cast("long").alias("_c"),
+                         _narrow_range(F.col("v")).alias("_id"))
+    joined = held.groupBy(key, "j").agg(F.sum("_c").alias("_c"))
+    counted = steps.select(key, "j", F.lit(True).alias("_step")).unionByName(joined, allowMissingColumns=True)
+    counted = counted.withColumn("_n", F.sum("_c").over(Window.partitionBy(key).orderBy("j"))).where("_step and _n > 0")
+    position = [F.lit(float(p)) * (F.col("_n") - F.lit(1)).cast("double") for p in probs.values()]
+    ranks = []
+    for i, pos in enumerate(position):
+        low = F.floor(pos).cast("long") + 1
+        ranks += [F.struct(F.lit(2 * i).alias("i"), low.alias("r")),
+                  F.struct(F.lit(2 * i + 1).alias("i"), F.least(low + 1, F.col("_n")).alias("r"))]
+    asked = counted.select(key, F.lit(0).cast("long").alias("_range"), "j", "_n", F.array(*ranks).alias("_ranks"))
+    # From wide parts to single values; each part is a range of the next lookup.
+    ranges = [F.lit(0).cast("long"), F.shiftright("_id", 10), F.shiftright("_id", 5), F.col("_id")]
+    for around, part in zip(ranges, [*ranges[1:], F.col("v")]):
+        near = held.select(key, "j", "_c", around.alias("_range"), part.alias("_part"))
+        if around is not ranges[0]:
+            path = run_dir(spark, "percentile_ranges")
+            asked.write.parquet(path)
+            asked = spark.read.schema(asked.schema).parquet(path)
+            near = near.join(asked.select(key, "_range").distinct(), [key, "_range"], "left_semi")
+        asked = _locate(asked, near.groupBy(key, "_range", "_part", "j").agg(F.sum("_c").alias("_c")), key)
+
+    def at(i: int) -> Column:
+        return F.max(F.when(F.exists("_ranks", lambda w: w["i"] == i), F.col("_range")))
+
+    found = asked.groupBy(key, "j", "_n").agg(*[at(i).alias(f"_{i}") for i in range(2 * len(probs))])
+    results = []
+    for i, (name, pos) in enumerate(zip(probs, position)):
+        low, high, part = F.col(f"_{2 * i}"), F.col(f"_{2 * i + 1}"), pos - F.floor(pos).cast("double")
+        # NumPy's interpolation: from the lower value below the midpoint, from the upper one above it.
+        results.append(F.when(part == 0, low).when(part >= 0.5, high - (high - low) * (F.lit(1.0) - part))
+                       .otherwise(low + (high - low) * part).alias(name))
+    return found.select(key, "j", F.col("_n").alias("n"), *results)
