@@ -96,3 +96,14 @@ def test_backend_errors_group_nulls_together(spark):
 ])
 def test_jobs_match_their_statements(spark, data_dir, name, job):
     assert_same_rows(job(spark, data_dir), duck(data_dir).execute(result_sql(name)).fetchall())
+
+
+def test_each_event_meets_the_first_sample_at_or_after_it(spark):
+    from zonewatch.operators.cumulative import tag_intervals
+
+    samples = spark.createDataFrame([("a", 0, 10.0), ("a", 1, 20.0), ("a", 2, 500.0)], "escenario string, j int, t double")
+    times = {1.0: 0, 10.0: 0, 10.5: 1, 20.0: 1, 20.5: 2, 130.0: 2, 500.0: 2, 500.5: None}
+    tagged = tag_intervals(spark.createDataFrame([("a", t) for t in times], "escenario string, ts double"), samples)
+    assert {r["ts"]: r["j0"] for r in tagged.collect()} == {t: j for t, j in times.items() if j is not None}
+    # A frame that reaches to the end is read anew for every row, which is quadratic in a busy minute.
+    assert "unboundedfollowing" not in tagged._jdf.queryExecution().toString().lower()

@@ -50,14 +50,15 @@ def tag_intervals(events: DataFrame, samples: DataFrame, bucket_s: float = BUCKE
         F.col("t").alias("_t"), F.lit(1).alias("_kind"), F.col("j").cast("long").alias("_j"))
     both = ev.unionByName(sm).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_s)))
     # Within a bucket: the first sample at or after each event (samples sort after events at equal times).
-    after = Window.partitionBy("escenario", "_b").orderBy("_t", "_kind").rowsBetween(0, Window.unboundedFollowing)
+    # From the latest row back, so that each row adds to a running minimum instead of reading all later rows.
+    after = Window.partitionBy("escenario", "_b").orderBy(F.desc("_t"), F.desc("_kind")).rowsBetween(Window.unboundedPreceding, 0)
     tagged = both.withColumn("_next", F.min("_j").over(after)).filter(F.col("_kind") == 0)
     # Otherwise: the first sample of the nearest later bucket holding one.
     sample_buckets = samples.groupBy("escenario", F.floor(F.col("t") / F.lit(bucket_s)).alias("_b")).agg(
         F.min("j").alias("_first"))
     open_buckets = tagged.filter(F.col("_next").isNull()).select("escenario", "_b").distinct()
     buckets = sample_buckets.join(open_buckets, ["escenario", "_b"], "full")
-    later = Window.partitionBy("escenario").orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("escenario").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     fallback = buckets.select("escenario", "_b", F.min("_first").over(later).alias("_later"))
     out = tagged.join(fallback, ["escenario", "_b"], "left").withColumn("j0", F.coalesce("_next", "_later"))
     return out.filter(F.col("j0").isNotNull()).select(*ev_cols, "j0")
