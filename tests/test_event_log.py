@@ -28,6 +28,24 @@ def test_positions_of_a_group_that_holds_most_rows(spark):
         assert [r["n"] for r in own] == list(range(1, len(own) + 1))
 
 
+def test_numbered_rows_are_not_dealt_again(spark):
+    rows = spark.range(100).select((F.col("id") % 3).cast("string").alias("g"), "id")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)  # As with tables too large to send around.
+    try:
+        plan = with_position(rows, "g", ["id"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_forwarded_events_are_compressed(spark, tmp_path):
+    spark.createDataFrame([event(1, 50.0), event(2, 10.0)], METRIC_EVENTS_SCHEMA).write.parquet(f"{tmp_path}/metric_events.parquet")
+    window_jobs.event_log_ingest(spark, str(tmp_path), log_dir=f"{tmp_path}/log", topic_dir=f"{tmp_path}/topic")
+    assert {f.suffix for f in (tmp_path / "topic").glob("part-*")} == {".gz"}
+    assert spark.read.json(f"{tmp_path}/topic").count() == 2
+
+
 def test_each_event_is_replayed_once_in_event_time_order(spark, tmp_path):
     rows = [event(1, 50.0), event(2, 10.0), event(3, 50.0), event(4, None), event(5, 0.0, id=""), event(6, 10.0, outcome=None),
             event(7, 10.0, run="b"), event(8, 50.0, id="R")]

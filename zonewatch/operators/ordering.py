@@ -27,4 +27,5 @@ def with_position(rows: DataFrame, group: str, order: list[str], name: str = "po
     ranges = dealt.groupBy(group, "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = ranges.select(group, "_part", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
-    return dealt.join(shifts, [group, "_part"]).withColumn(name, F.col("_at") + F.col("_shift")).select(*rows.columns, name)
+    # One row per group and range it touches: small enough to send around, so that the rows stay where they are.
+    return dealt.join(F.broadcast(shifts), [group, "_part"]).withColumn(name, F.col("_at") + F.col("_shift")).select(*rows.columns, name)

@@ -125,7 +125,7 @@ def event_log_ingest(spark: SparkSession, data_dir: str, now: str = DEFAULT_INGE
     stamped.write.mode("append").partitionBy("escenario").parquet(log_dir or f"{base}/log")
     msg_cols = [c for c in stamped.columns if c not in ("seq", "escenario", "event_time")]
     forward = stamped.select(*msg_cols, utc_iso_text(F.col("event_time")).alias("event_time"))
-    keyed_json(forward, "id", msg_cols + ["event_time"]).write.mode("append").json(topic_dir or f"{base}/topic")
+    keyed_json(forward, "id", msg_cols + ["event_time"]).write.mode("append").option("compression", "gzip").json(topic_dir or f"{base}/topic")
     return stamped
 
 
