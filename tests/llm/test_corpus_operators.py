@@ -278,6 +278,17 @@ def test_copies_around_the_threshold_are_grouped_as_by_brute_force(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == group
 
 
+def test_texts_to_compare_are_found_without_python(spark):
+    table = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    asked = table.where("doc_id % 7 = 0").select("doc_id")
+    found = neardup._asked_for(table, asked.union(asked))
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    texts = {r["doc_id"]: r["text"] for r in found.collect()}
+    assert all(texts.get(i) == f"text {i}" for i in range(0, 20_000, 7))
+    assert len(texts) == found.count() < 2_900
+    assert neardup._asked_for(table, asked.limit(0)).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(2).sample(range(200), 200)
     edges = spark.createDataFrame([*zip(order, order[1:], strict=False), (300, 301), (7, 7)], "a long, b long")

@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,29 +153,24 @@ def _estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(keep, f"a {kind}, b {kind}")
 
 
-def _asked_for(asked: DataFrame, spark: SparkSession):
-    """A column function that is true for every id in ``asked``, and for few others.
+def _asked_for(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents whose ids are in ``asked``, and of few others.
 
-    It looks into a bitmap of fixed size, so texts can be left out before they
-    are shuffled; when ids fill the bitmap it only stops to save work.
+    Ids are looked up in a bitmap of fixed size that every executor has, so texts
+    can be left out before they are shuffled; when ids fill the bitmap it only
+    stops to save work.  Spark does this without Python, which would have to keep
+    the texts in memory while it looks at the ids.
     """
-    bit = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-    positions = asked.select((bit("doc_id") + 1).alias("bit"))
-    rows = positions.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
+    # The first part of a bitmap begins with position 1.
+    position = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    part, bit = F.bitmap_bucket_number(position), F.bitmap_bit_position(position)
+    bitmap = asked.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+    return (
+        docs.select("doc_id", "text", part.alias("_part")).join(F.broadcast(bitmap), "_part").where(is_set)
+        .select("doc_id", "text")
     )
-    bitmap = np.zeros((FILTER_BITS // 32768 + 1, 4096), np.uint8)
-    for row in rows.collect():
-        bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    shared = spark.sparkContext.broadcast(bitmap.ravel())
-
-    @F.pandas_udf("boolean")
-    def is_set(at: pd.Series) -> pd.Series:
-        at = at.to_numpy()
-        # Parts count from 1, and the first bit of a part is that of position 1.
-        return pd.Series((shared.value[at // 8 + 4096] >> (at % 8).astype(np.uint8) & 1).astype(bool))
-
-    return lambda column: is_set(bit(column))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -197,8 +191,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)).alias("_group"), F.lit(0).alias("_role"),
     )
     asked = partners.unionByName(leads)
-    texts = docs.select("doc_id", "text").where(_asked_for(asked, docs.sparkSession)("doc_id"))
-    needed = texts.join(asked, "doc_id")
+    needed = _asked_for(docs, asked).join(asked, "doc_id")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,8 +222,7 @@ def _sharing_rare_shingles(apart: DataFrame, docs: DataFrame, percent: int) -> D
     counted in a table of fixed size; where shingles share a counter the order
     is less sharp, and no pair is lost.
     """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", "text").where(_asked_for(apart, spark)("doc_id"))
+    texts = _asked_for(docs, apart)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,7 +236,7 @@ def _sharing_rare_shingles(apart: DataFrame, docs: DataFrame, percent: int) -> D
     table = texts.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(COUNTERS, np.int64)
     frequency[table["counter"].to_numpy()] = table["n"].to_numpy()
-    shared = spark.sparkContext.broadcast(frequency)
+    shared = docs.sparkSession.sparkContext.broadcast(frequency)
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
